@@ -29,7 +29,7 @@ _INT_TEXT = r"^\s*([+-]?\d+)\s*$"
 # Integer text whose fraction, if any, is dropped.
 _INT_WITH_FRACTION_TEXT = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def payload_text(value: Column) -> Column:
@@ -95,7 +95,7 @@ def text_to_zone_id(text: Column) -> Column:
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970 of a naive timestamp; no time zone applies."""
-    return (ts - _EPOCH_NTZ).cast("long")
+    return (ts - F.lit(_EPOCH_TEXT).cast("timestamp_ntz")).cast("long")
 
 
 def duration_minutes(pickup: Column, dropoff: Column) -> Column:

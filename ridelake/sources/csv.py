@@ -67,10 +67,17 @@ def rows_as_text(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, null_mark: str | None = None) -> None:
     """Write ``df`` as UTF-8 CSV with a header, replacing ``path``.
 
-    Cells holding a comma, quote or line break are quoted.  NULL is an empty
-    cell unless ``null_mark`` is given; an empty text is written as ``""``.
+    Cells holding a comma, quote or line break are quoted and white space is
+    kept.  NULL is an empty cell unless ``null_mark`` is given; an empty text
+    is written as ``""``.
     """
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if null_mark is not None:
         writer = writer.option("nullValue", null_mark)
     writer.csv(path)
@@ -80,7 +87,14 @@ def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str] | No
     """Read a CSV the way the message producer does: header names, every cell
     text, an empty cell as '' and never NULL, no type inference."""
     if columns is None:
-        raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        raw = (
+            spark.read.option("header", True)
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     else:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
         raw = (
@@ -89,6 +103,8 @@ def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str] | No
             .option("escape", '"')
             .option("multiLine", True)
             .option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     return raw.fillna("")
@@ -102,6 +118,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, null_ma
         .option("escape", '"')
         .option("multiLine", True)
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("mode", "FAILFAST")
     )
