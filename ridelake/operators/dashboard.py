@@ -192,3 +192,9 @@ def map_markers(located: DataFrame, limit: int = MAP_TRIP_LIMIT) -> DataFrame:
         "trip_no", F.row_number().over(Window.orderBy("_k", *content)).cast("int")
     )
     return _markers(numbered, "trip_no")
+
+
+def metrics_by_pickup_date(stored: DataFrame) -> DataFrame:
+    """The dashboard metrics per pickup calendar day of valid stored trips."""
+    valid = stored.where(F.col("valid")).withColumn("pickup_date", F.to_date("pickup_time"))
+    return metrics_by(valid, "pickup_date")

@@ -120,3 +120,8 @@ def trip_metrics_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame
     stored = read_stored_trips(spark, table_path(data_dir, "stored_trips"))
     valid = stored.where(F.col("valid")).withColumn("pickup_hour", F.hour("pickup_time"))
     return ops.metrics_by(valid, "pickup_hour")
+
+
+def trip_metrics_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard metrics per pickup calendar day of valid stored trips."""
+    return ops.metrics_by_pickup_date(read_stored_trips(spark, table_path(data_dir, "stored_trips")))

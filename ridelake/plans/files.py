@@ -12,7 +12,7 @@ from ridelake.columns import STORED_TRIP_COLUMNS, TRIP_RECORD_COLUMNS
 from ridelake.functions.parsing import duration_minutes
 from ridelake.functions.validity import validity_verdict
 from ridelake.operators.quality import negative_duration_trips as find_negative_durations
-from ridelake.operators.quality import repeated_rows
+from ridelake.operators.quality import main_month, repeated_rows, stray_pickups
 from ridelake.operators.zones import add_zones
 from ridelake.session import new_work_dir
 from ridelake.sources.csv import (
@@ -128,6 +128,12 @@ def repeated_stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_rows(stored, STORED_TRIP_COLUMNS)
 
 
+def stray_pickup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid stored trips whose pickup lies outside the table's main month."""
+    stored = read_stored_trips(spark, table_path(data_dir, "stored_trips"))
+    return stray_pickups(stored, main_month(stored))
+
+
 BACKFILL_COLUMNS = (
     "pickup_time",
     "dropoff_time",

@@ -42,6 +42,8 @@ JOBS = {
     "trip_metrics_by_dropoff_zone": dashboard.trip_metrics_by_dropoff_zone,
     "zone_pair_trip_metrics": dashboard.zone_pair_trip_metrics,
     "trip_metrics_by_pickup_hour": dashboard.trip_metrics_by_pickup_hour,
+    "trip_metrics_by_pickup_date": dashboard.trip_metrics_by_pickup_date,
+    "stray_pickup_trips": files.stray_pickup_trips,
     "tip_training_rows": models.tip_training_rows,
     "tip_rate_by_pickup_borough": models.tip_rate_by_pickup_borough,
     "encode_pickup_borough": models.encode_pickup_borough,
