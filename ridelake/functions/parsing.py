@@ -52,16 +52,14 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     )
 
 
-def decode_payload(value: Column) -> Column:
-    """Parse the message bytes into a struct of the eight text fields.
+def parse_payload(text: Column) -> Column:
+    """Parse message text into a struct of the eight text fields and the
+    corrupt-record slot.
 
     Keys match case-sensitively, other keys are ignored, JSON null gives
-    NULL and an empty string stays empty.  When the payload is NULL or not a
-    complete JSON object the whole struct is NULL.
+    NULL and an empty string stays empty.
     """
-    text = payload_text(value)
-    parsed = F.from_json(text, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    return F.when(is_json_object(text, parsed), parsed)
+    return F.from_json(text, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
 def text_to_float(text: Column) -> Column:

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from ridelake.columns import DECODED_FIELDS, MEASURES, MESSAGE_FIELDS, MESSAGE_KEY
 from ridelake.functions.parsing import (
-    MESSAGE_SCHEMA,
-    CORRUPT_FIELD,
-    decode_payload,
     duration_minutes,
+    is_json_object,
+    parse_payload,
     payload_text,
     text_to_float,
     text_to_timestamp,
 )
-from ridelake.functions.validity import VALID, validity_rules, validity_verdict, verdict_label
+from ridelake.functions.validity import VALID, validity_rules, validity_verdict
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
@@ -28,7 +27,11 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_KEY) ->
     Field names are lower-cased.  A NULL or unreadable payload gives NULL
     fields; the message is kept.
     """
-    decoded = messages.select(*keep, decode_payload(F.col("value")).alias("_m"))
+    # The payload is parsed in a projection of its own, so each message is
+    # parsed once however often the result is referenced.
+    parsed = messages.select(*keep, payload_text(F.col("value")).alias("_t"))
+    parsed = parsed.select(*keep, "_t", parse_payload(F.col("_t")).alias("_p"))
+    decoded = parsed.select(*keep, F.when(is_json_object(F.col("_t"), F.col("_p")), F.col("_p")).alias("_m"))
     return decoded.select(
         *keep,
         *[F.col(f"_m.{wire}").alias(name) for wire, name in zip(MESSAGE_FIELDS, DECODED_FIELDS)],
@@ -122,14 +125,9 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     'null': no payload; 'unparseable': the text is not one JSON object;
     'no_fields': an object where none of the eight trip keys holds a value.
     """
-    text = payload_text(F.col("value"))
-    parsed = F.from_json(text, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    with_parse = messages.select(*MESSAGE_KEY, F.col("value"), text.alias("_t"), parsed.alias("_p"))
-    readable = (
-        F.col("_p").isNotNull()
-        & F.col(f"_p.{CORRUPT_FIELD}").isNull()
-        & F.rtrim(F.col("_t")).endswith("}")
-    )
+    texts = messages.select(*MESSAGE_KEY, F.col("value"), payload_text(F.col("value")).alias("_t"))
+    with_parse = texts.select("*", parse_payload(F.col("_t")).alias("_p"))
+    readable = is_json_object(F.col("_t"), F.col("_p"))
     any_field = F.coalesce(*[F.col(f"_p.{f}") for f in MESSAGE_FIELDS]).isNotNull()
     reason = (
         F.when(F.col("value").isNull(), "null")
