@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.partitions import spread_if_narrow
 from ridelake.functions.geometry import (
     MULTIPOLYGON,
     POLYGON,
@@ -30,7 +31,7 @@ def parse_shapes(shapes: DataFrame, wkt_col: str = "the_geom") -> DataFrame:
     """Add ``kind``, ``parse_status`` ('null', 'empty', 'unparseable', 'ok')
     and ``parts`` (set only when the status is 'ok')."""
     wkt = F.col(wkt_col)
-    staged = shapes.withColumns({"kind": geometry_kind(wkt), "_body": geometry_body(wkt)})
+    staged = spread_if_narrow(shapes).withColumns({"kind": geometry_kind(wkt), "_body": geometry_body(wkt)})
     kind, body = F.col("kind"), F.col("_body")
     staged = staged.withColumn("_raw", F.when(is_well_formed(kind, body), split_parts(kind, body)))
     status = (

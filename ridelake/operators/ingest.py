@@ -19,6 +19,7 @@ from ridelake.functions.parsing import (
     text_to_timestamp,
 )
 from ridelake.functions.validity import VALID, validity_rules, validity_verdict
+from ridelake.operators.partitions import spread_if_narrow
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
@@ -29,7 +30,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_KEY) ->
     """
     # The payload is parsed in a projection of its own, so each message is
     # parsed once however often the result is referenced.
-    parsed = messages.select(*keep, payload_text(F.col("value")).alias("_t"))
+    parsed = spread_if_narrow(messages).select(*keep, payload_text(F.col("value")).alias("_t"))
     parsed = parsed.select(*keep, "_t", parse_payload(F.col("_t")).alias("_p"))
     decoded = parsed.select(*keep, F.when(is_json_object(F.col("_t"), F.col("_p")), F.col("_p")).alias("_m"))
     return decoded.select(
@@ -125,7 +126,7 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     'null': no payload; 'unparseable': the text is not one JSON object;
     'no_fields': an object where none of the eight trip keys holds a value.
     """
-    texts = messages.select(*MESSAGE_KEY, F.col("value"), payload_text(F.col("value")).alias("_t"))
+    texts = spread_if_narrow(messages).select(*MESSAGE_KEY, F.col("value"), payload_text(F.col("value")).alias("_t"))
     with_parse = texts.select("*", parse_payload(F.col("_t")).alias("_p"))
     readable = is_json_object(F.col("_t"), F.col("_p"))
     any_field = F.coalesce(*[F.col(f"_p.{f}") for f in MESSAGE_FIELDS]).isNotNull()

@@ -7,6 +7,8 @@ session's shared folder and return what they stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,10 +70,18 @@ def validation_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rule_failures(ops.type_trips(ops.decode_messages(_messages(spark, data_dir))))
 
 
-def ingest_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected branch as the batch ingest computes it (no zones)."""
+def ingest_rejected_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append the rejected branch (verdict false, no zones) to an
+    invalid_trips table and return the rows this load appended.
+
+    Each load lands in its own ``load_id`` partition of the table.
+    """
+    target = table or new_work_dir(spark, "invalid_trips")
+    load = uuid.uuid4().hex[:12]
     flagged = ops.flagged_trips(_messages(spark, data_dir))
-    return ops.rejected_branch(flagged).select(*STREAM_REJECTED_COLUMNS)
+    rows = ops.rejected_branch(flagged).select(*STREAM_REJECTED_COLUMNS)
+    rows.withColumn("load_id", F.lit(load)).write.mode("append").partitionBy("load_id").parquet(target)
+    return spark.read.parquet(target).where(F.col("load_id") == load).select(*STREAM_REJECTED_COLUMNS)
 
 
 def ingest_undecided_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +106,7 @@ def _run_stream(spark: SparkSession, data_dir: str, name: str, keep_preview: boo
     tables = IngestTables(new_work_dir(spark, name))
     messages = subscribe(spark, table_path(data_dir, "trip_messages"))
     lookup = read_zone_lookup(spark, table_path(data_dir, "taxi_zones"))
-    run_until_caught_up(messages, lookup, tables, keep_undecided=True, keep_preview=keep_preview, show_preview=keep_preview)
+    run_until_caught_up(messages, lookup, tables, keep_undecided=True, keep_preview=keep_preview, show_preview=True)
     return tables
 
 

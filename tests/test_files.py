@@ -86,3 +86,11 @@ def test_backfill_rerun_adds_no_copies(spark, small_dir, scratch):
     first = files.backfill_trips_from_file(spark, small_dir, table).count()
     again = files.backfill_trips_from_file(spark, small_dir, table).count()
     assert first == again == spark.read.parquet(table).count()
+
+
+def test_missing_shape_file_gives_empty_table(spark, scratch, caplog):
+    from ridelake.sources.tables import read_zone_shapes
+
+    shapes = read_zone_shapes(spark, os.path.join(scratch, "no_such_file.parquet"))
+    assert shapes.count() == 0
+    assert shapes.columns == ["objectid", "locationid", "the_geom", "zone", "borough"]

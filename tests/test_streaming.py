@@ -69,17 +69,16 @@ def test_stream_over_restarts_equals_batch(spark, messages, lookup, scratch):
 def test_replayed_batch_leaves_tables_unchanged(spark, messages, lookup, scratch):
     tables = IngestTables(os.path.join(scratch, "tables"))
     writer = tables.writer(lookup, show_preview=False)
-    flagged = ops.flagged_trips(messages)
-    writer(flagged, 0)
+    writer(messages, 0)
     before = _multiset(read_parquet_table(spark, tables.trips, STREAM_TRIP_COLUMNS))
-    writer(flagged, 0)
+    writer(messages, 0)
     assert _multiset(read_parquet_table(spark, tables.trips, STREAM_TRIP_COLUMNS)) == before
 
 
 def test_console_preview_prints_five_rows(spark, messages, lookup, scratch, capsys):
     tables = IngestTables(os.path.join(scratch, "tables"))
     writer = tables.writer(lookup, keep_preview=True, show_preview=True)
-    writer(ops.flagged_trips(messages), 0)
+    writer(messages, 0)
     out = capsys.readouterr().out
     table_lines = [line for line in out.splitlines() if line.startswith("|")]
     assert len(table_lines) == 1 + 5
