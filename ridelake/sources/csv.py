@@ -49,13 +49,25 @@ def first_rows(indexed: DataFrame, n: int) -> DataFrame:
     return indexed.where(F.col(ROW_INDEX) < n)
 
 
+def _plain_decimal(text):
+    """Java's shortest digits of a double without an exponent: '1.0E-4' is
+    '0.0001' and '1.0E7' is '10000000.0'.  Values beyond 18 integer digits
+    keep the exponent form."""
+    widened = text.try_cast("decimal(38,20)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(widened, r"0+$", ""), r"\.$", ".0")
+    return F.when(text.contains("E") & widened.isNotNull(), trimmed).otherwise(text)
+
+
 def cell_text(column: str, dtype: T.DataType):
     """The CSV text of a value: integers as integer text, doubles as the
-    shortest decimal that reads back to the same double, timestamps as
-    ``yyyy-MM-dd HH:mm:ss`` with a fraction only when it is not zero."""
+    shortest decimal that reads back to the same double (no exponent),
+    timestamps as ``yyyy-MM-dd HH:mm:ss`` with a fraction only when it is
+    not zero; NULL stays NULL."""
     c = F.col(column)
     if isinstance(dtype, T.StringType):
         return c
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return _plain_decimal(c.cast("string"))
     return c.cast("string")
 
 
