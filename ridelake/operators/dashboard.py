@@ -131,22 +131,13 @@ def locate_trips(trips: DataFrame, centroids: DataFrame) -> DataFrame:
     per shape row, so a zone id listed twice gives the trip twice.
     """
     points = bounded_broadcast(centroids.select("locationid", "latitude", "longitude"))
-    pu = points.select(
-        F.col("locationid").alias("_pu_loc"),
-        F.col("latitude").alias("pu_latitude"),
-        F.col("longitude").alias("pu_longitude"),
-    )
-    do = points.select(
-        F.col("locationid").alias("_do_loc"),
-        F.col("latitude").alias("do_latitude"),
-        F.col("longitude").alias("do_longitude"),
-    )
-    located = trips.join(pu, F.col("pulocationid") == F.col("_pu_loc"), "left").join(
-        do, F.col("dolocationid") == F.col("_do_loc"), "left"
-    )
-    return located.dropna(subset=["pu_latitude", "pu_longitude", "do_latitude", "do_longitude"]).drop(
-        "_pu_loc", "_do_loc"
-    )
+    # Both ends join the same projection of the centroids, so Spark
+    # broadcasts it once and reuses it for the second join.
+    pu = trips.join(points, F.col("pulocationid") == points["locationid"], "left")
+    pu = pu.withColumnsRenamed({"latitude": "pu_latitude", "longitude": "pu_longitude"}).drop("locationid")
+    located = pu.join(points, F.col("dolocationid") == points["locationid"], "left")
+    located = located.withColumnsRenamed({"latitude": "do_latitude", "longitude": "do_longitude"}).drop("locationid")
+    return located.dropna(subset=["pu_latitude", "pu_longitude", "do_latitude", "do_longitude"])
 
 
 def _markers(located: DataFrame, *extra: str) -> DataFrame:
