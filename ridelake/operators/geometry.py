@@ -53,9 +53,14 @@ def with_hull(parsed: DataFrame) -> DataFrame:
 
 
 def zone_shape_vertices(shapes: DataFrame) -> DataFrame:
-    """One row per written vertex of every readable shape, closing vertex included."""
-    parsed = parse_shapes(shapes).where(F.col("parse_status") == "ok")
-    parts = parsed.select("objectid", "locationid", "kind", F.posexplode("parts").alias("part", "_poly"))
+    """One row per written vertex of every readable shape, closing vertex included.
+
+    Unreadable shapes explode an empty list instead of being filtered: a
+    filter would be pushed below the parse and repeat it.
+    """
+    parsed = parse_shapes(shapes)
+    readable = F.when(F.col("parse_status") == "ok", F.col("parts"))
+    parts = parsed.select("objectid", "locationid", "kind", F.posexplode(readable).alias("part", "_poly"))
     rings = parts.select(
         "objectid", "locationid", "kind", "part", F.posexplode("_poly").alias("ring", "_ring")
     )
@@ -120,12 +125,12 @@ def polygon_zone_centroids(shapes: DataFrame) -> DataFrame:
 def zone_convex_hulls(shapes: DataFrame) -> DataFrame:
     """Hull corners of every readable multipolygon, counter-clockwise from
     the smallest x (then y), numbered from 0."""
-    parsed = parse_shapes(shapes).where(
-        (F.col("parse_status") == "ok") & (F.col("kind") == MULTIPOLYGON)
+    hulls = with_hull(parse_shapes(shapes))
+    wanted = F.when(
+        (F.col("parse_status") == "ok") & (F.col("kind") == MULTIPOLYGON), F.col("hull")
     )
-    hulls = with_hull(parsed)
     return hulls.select(
-        "objectid", "locationid", F.posexplode("hull").alias("position", "_p")
+        "objectid", "locationid", F.posexplode(wanted).alias("position", "_p")
     ).select(
         "objectid",
         "locationid",
@@ -136,13 +141,14 @@ def zone_convex_hulls(shapes: DataFrame) -> DataFrame:
 
 
 def zone_shape_failures(shapes: DataFrame) -> DataFrame:
-    """Shapes that give no centroid, with the reason."""
+    """Shapes that give no centroid, with the reason.
+
+    The failing rows are kept by filtering a one-element array per row, not
+    with a row filter, which Spark would push below the parse and repeat.
+    """
     staged = with_zone_centroid(shapes)
     reason = F.when(F.col("parse_status") != "ok", F.col("parse_status")).when(
         F.col("_c.x").isNull() | F.col("_c.y").isNull(), "zero_area"
     )
-    return (
-        staged.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("objectid", "locationid", "reason")
-    )
+    row = F.struct(F.col("objectid"), F.col("locationid"), reason.alias("reason"))
+    return staged.select(F.inline(F.filter(F.array(row), lambda r: r["reason"].isNotNull())))
