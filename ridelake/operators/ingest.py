@@ -28,15 +28,17 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_KEY) ->
     Field names are lower-cased.  A NULL or unreadable payload gives NULL
     fields; the message is kept.
     """
-    # The payload is parsed in a projection of its own, so each message is
-    # parsed once however often the result is referenced.
-    parsed = spread_if_narrow(messages).select(*keep, payload_text(F.col("value")).alias("_t"))
-    parsed = parsed.select(*keep, "_t", parse_payload(F.col("_t")).alias("_p"))
-    decoded = parsed.select(*keep, F.when(is_json_object(F.col("_t"), F.col("_p")), F.col("_p")).alias("_m"))
-    return decoded.select(
-        *keep,
-        *[F.col(f"_m.{wire}").alias(name) for wire, name in zip(MESSAGE_FIELDS, DECODED_FIELDS)],
+    # The payload is parsed once in a projection of its own.  The fields
+    # leave through a one-row generator: filters on later columns (the
+    # verdict branches) cannot be pushed below it, so they never copy the
+    # parse into the filter.
+    texts = spread_if_narrow(messages).select(*keep, payload_text(F.col("value")).alias("_t"))
+    parsed = texts.select(*keep, "_t", parse_payload(F.col("_t")).alias("_p"))
+    checked = parsed.select(*keep, "_p", is_json_object(F.col("_t"), F.col("_p")).alias("_ok"))
+    fields = F.struct(
+        *[F.when(F.col("_ok"), F.col("_p")[wire]).alias(name) for wire, name in zip(MESSAGE_FIELDS, DECODED_FIELDS)]
     )
+    return checked.select(*keep, F.inline(F.array(fields)))
 
 
 def type_trips(decoded: DataFrame) -> DataFrame:
@@ -128,18 +130,26 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     """
     texts = spread_if_narrow(messages).select(*MESSAGE_KEY, F.col("value"), payload_text(F.col("value")).alias("_t"))
     with_parse = texts.select("*", parse_payload(F.col("_t")).alias("_p"))
-    readable = is_json_object(F.col("_t"), F.col("_p"))
-    any_field = F.coalesce(*[F.col(f"_p.{f}") for f in MESSAGE_FIELDS]).isNotNull()
+    checked = with_parse.select(
+        *MESSAGE_KEY,
+        "value",
+        "_t",
+        is_json_object(F.col("_t"), F.col("_p")).alias("_ok"),
+        F.coalesce(*[F.col(f"_p.{f}") for f in MESSAGE_FIELDS]).isNotNull().alias("_any"),
+    )
     reason = (
         F.when(F.col("value").isNull(), "null")
-        .when(~readable, "unparseable")
-        .when(~any_field, "no_fields")
+        .when(~F.col("_ok"), "unparseable")
+        .when(~F.col("_any"), "no_fields")
     )
-    return (
-        with_parse.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(*MESSAGE_KEY, "reason", F.make_valid_utf8(F.col("_t")).alias("payload"))
+    row = F.struct(
+        *[F.col(k) for k in MESSAGE_KEY],
+        reason.alias("reason"),
+        F.make_valid_utf8(F.col("_t")).alias("payload"),
     )
+    # An array filter instead of a row filter keeps the parse from being
+    # copied into a pushed-down predicate.
+    return checked.select(F.inline(F.filter(F.array(row), lambda r: r["reason"].isNotNull())))
 
 
 def repeated_messages(messages: DataFrame) -> DataFrame:
