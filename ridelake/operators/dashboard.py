@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.formatting import count_text, dollars_text, marker_label, miles_text
 from ridelake.functions.parsing import text_to_int
-from ridelake.functions.stats import grouped_trip_metric_aggregates, trip_metric_aggregates
+from ridelake.functions.stats import grouped_trip_metric_aggregates, mean_or_zero, trip_metric_aggregates
 from ridelake.operators.joins import bounded_broadcast
 
 # How many located trips the dashboard map draws.
@@ -189,3 +189,14 @@ def metrics_by_pickup_date(stored: DataFrame) -> DataFrame:
     """The dashboard metrics per pickup calendar day of valid stored trips."""
     valid = stored.where(F.col("valid")).withColumn("pickup_date", F.to_date("pickup_time"))
     return metrics_by(valid, "pickup_date")
+
+
+def metrics_by_payment_type(trips: DataFrame) -> DataFrame:
+    """Per payment type: trips, mean fare and tip (NaN and NULL left out, 0
+    when none) and the share of trips with a positive tip."""
+    return trips.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        mean_or_zero(F.col("fare_amount")).alias("avg_fare"),
+        mean_or_zero(F.col("tip_amount")).alias("avg_tip"),
+        (F.count_if(F.col("tip_amount") > 0) / F.count(F.lit(1))).alias("tip_rate"),
+    )

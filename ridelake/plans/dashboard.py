@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import dashboard as ops
 from ridelake.operators.geometry import zone_centroids
-from ridelake.sources.tables import read_stored_trips, read_zone_shapes, table_path
+from ridelake.sources.tables import read_stored_trips, read_trip_file, read_zone_shapes, table_path
 
 Choices = Sequence[str | None]
 
@@ -125,3 +125,10 @@ def trip_metrics_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame
 def trip_metrics_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard metrics per pickup calendar day of valid stored trips."""
     return ops.metrics_by_pickup_date(read_stored_trips(spark, table_path(data_dir, "stored_trips")))
+
+
+def trip_metrics_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean fare, mean tip and the share of tipped trips per payment
+    type of the monthly file (card tips are recorded, cash tips mostly not)."""
+    trips = read_trip_file(spark, table_path(data_dir, "trip_records"))
+    return ops.metrics_by_payment_type(trips)

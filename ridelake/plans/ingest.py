@@ -24,6 +24,7 @@ from ridelake.streaming.ingest import (
     IngestTables,
     read_parquet_table,
     run_until_caught_up,
+    verdict_counts_by_batch,
 )
 
 TYPED_COLUMNS = (
@@ -123,3 +124,10 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(tables.preview).select(
         F.col("batch_id").cast("long").alias("batch_id"), *STREAM_TRIP_COLUMNS
     )
+
+
+def stream_verdict_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming ingest and report valid, rejected and undecided
+    messages per micro-batch: the stream's data-quality log."""
+    tables = _run_stream(spark, data_dir, "stream_verdict_counts_by_batch")
+    return verdict_counts_by_batch(spark, tables)

@@ -44,6 +44,7 @@ JOBS = {
     "trip_metrics_by_pickup_hour": dashboard.trip_metrics_by_pickup_hour,
     "trip_metrics_by_pickup_date": dashboard.trip_metrics_by_pickup_date,
     "stray_pickup_trips": files.stray_pickup_trips,
+    "trip_metrics_by_payment_type": dashboard.trip_metrics_by_payment_type,
     "tip_training_rows": models.tip_training_rows,
     "tip_rate_by_pickup_borough": models.tip_rate_by_pickup_borough,
     "encode_pickup_borough": models.encode_pickup_borough,

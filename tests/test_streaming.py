@@ -93,3 +93,21 @@ def test_kafka_source_options(spark):
         assert "kafka" in str(exc).lower()
     else:
         assert stream.isStreaming
+
+
+def test_verdict_counts_per_batch_add_up(spark, messages, lookup, scratch):
+    from ridelake.streaming.ingest import verdict_counts_by_batch
+
+    landing = os.path.join(scratch, "landing")
+    tables = IngestTables(os.path.join(scratch, "tables"))
+    for i in range(2):
+        _land(messages, landing, i, 2)
+        stream = subscribe(spark, f"{landing}/*/*.parquet", schema=messages.schema)
+        run_until_caught_up(stream, lookup, tables, show_preview=False)
+    counts = verdict_counts_by_batch(spark, tables).collect()
+    assert {r["batch_id"] for r in counts} == {0, 1}
+    assert len(counts) == 6
+    assert sum(r["messages"] for r in counts) == messages.count()
+    totals = {v: sum(r["messages"] for r in counts if r["verdict"] == v) for v in ("valid", "invalid", "undecided")}
+    expected = {r["verdict"]: r["messages"] for r in ops.verdict_counts(ops.flagged_trips(messages)).collect()}
+    assert totals == expected
