@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +25,6 @@ from ridelake.sources.csv import (
 from ridelake.sources.messages import encode_json, publish_messages
 from ridelake.sources.tables import read_parquet, read_stored_trips, read_trip_file, table_path, zone_lookup
 
-log = logging.getLogger(__name__)
-
 # Rows the replay sample keeps from the start of the monthly file.
 SAMPLE_ROWS = 10_000
 # Topic the trip messages are published to.
