@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.columns import TRIP_RECORD_COLUMNS
 from ridelake.plans import files
-from ridelake.sources.csv import read_csv_strings, with_row_index
+from ridelake.sources.csv import read_csv_strings, with_row_index, write_csv
 
 
 def _multiset(df):
@@ -94,3 +94,30 @@ def test_missing_shape_file_gives_empty_table(spark, scratch, caplog):
     shapes = read_zone_shapes(spark, os.path.join(scratch, "no_such_file.parquet"))
     assert shapes.count() == 0
     assert shapes.columns == ["objectid", "locationid", "the_geom", "zone", "borough"]
+
+
+def test_zone_lookup_from_geojson(spark, scratch):
+    from ridelake.sources.tables import read_zone_lookup_geojson
+
+    # A made-up feature collection: ids as text, a repeated id, a NULL borough.
+    features = [
+        {"type": "Feature", "properties": {"location_id": "1", "zone": "Alpha", "borough": "North"}, "geometry": None},
+        {"type": "Feature", "properties": {"location_id": "2", "zone": " Beta ", "borough": None}, "geometry": None},
+        {"type": "Feature", "properties": {"location_id": "2", "zone": "Gamma", "borough": "South"}, "geometry": None},
+    ]
+    path = os.path.join(scratch, "zones.geojson")
+    with open(path, "w") as fh:
+        json.dump({"type": "FeatureCollection", "features": features}, fh, indent=2)
+    rows = sorted(tuple(r) for r in read_zone_lookup_geojson(spark, path).collect())
+    assert rows == [(1, "Alpha", "North"), (2, " Beta ", None), (2, "Gamma", "South")]
+
+
+def test_zone_shapes_from_csv(spark, medium_dir, scratch):
+    from ridelake.sources.tables import read_zone_shapes
+
+    original = spark.read.parquet(f"{medium_dir}/zone_shapes.parquet")
+    target = os.path.join(scratch, "shapes_csv")
+    write_csv(original, target)
+    shapes = read_zone_shapes(spark, target, fmt="csv")
+    want = read_zone_shapes(spark, f"{medium_dir}/zone_shapes.parquet")
+    assert _multiset(shapes) == _multiset(want)
