@@ -21,3 +21,23 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+# Rows per partition for iterative training: every partition returns a full
+# array of split statistics per pass, so partitions much smaller than this
+# cost more in merging than they gain in parallelism.
+TRAINING_ROWS_PER_PARTITION = 1_000_000
+
+
+def size_for_training(df: DataFrame, rows: int, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` with about ``rows / rows_per_partition`` partitions, at least the
+    cluster's parallelism: merged without a shuffle when there are too many,
+    spread when there are too few."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    target = max(parallelism, -(-rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if current > target:
+        return df.coalesce(target)
+    if current < parallelism:
+        return df.repartition(target)
+    return df
