@@ -85,7 +85,7 @@ def count_shared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
     for batch in batches:
         for rows in text_slices(batch):
             values, counts = np.unique(_short(shingle_sets(rows, width)[0]), return_counts=True)
-            often = counts >= max(4, rows.num_rows // 200)
+            often = counts >= max(3, rows.num_rows // 200)
             if often.any():
                 yield pa.record_batch({"shingle": values[often].astype(np.int64), "n": counts[often]})
 

@@ -17,7 +17,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 # Bytes of text handled at a time: bounds the working arrays of a task.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(7)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
