@@ -35,7 +35,7 @@ from ridelake.operators.joins import bounded_broadcast
 from ridelake.session import new_work_dir
 
 HASH_BYTES = 6
-MINIMUMS = 6
+MINIMUMS = 12
 TILE_ROWS = 1024
 MAX_FREQUENT = 100_000
 # Rows of two or three longs, so at most some tens of megabytes per broadcast.
@@ -217,11 +217,19 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> Data
 
 
 def _star_pairs(sets: DataFrame, similarity: float) -> DataFrame:
-    """Each document with the smallest node of every group that shares a minimum hash."""
+    """Each document with the most typical member of every group that shares a minimum hash.
+
+    The most typical member agrees with most others on its minimum hashes.  In a
+    group of edited copies that is the original or a text close to it, which
+    similar copies link to even where they don't link to each other.
+    """
     nodes = sets.select("node", "n", "minimums").distinct()
     members = nodes.select("node", "n", F.posexplode("minimums").alias("k", "low"))
-    heads = members.groupBy("k", "low").agg(F.min(F.struct("node", "n")).alias("head"), F.max("node").alias("top"))
-    heads = heads.where("head.node < top").select("k", "low", "head")
+    sizes = members.groupBy("k", "low").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = members.join(sizes, ["k", "low"])
+    typical = members.groupBy("node").agg(F.sum("size").alias("met"))
+    members = members.join(typical, "node")
+    heads = members.groupBy("k", "low").agg(F.max(F.struct("met", "node", "n")).alias("head"))
     met = members.join(heads, ["k", "low"]).where("node != head.node")
     close = F.least("n", "head.n") >= similarity * F.greatest("n", "head.n")
     return met.where(close).select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
