@@ -129,14 +129,16 @@ def read_segments(source: BinaryIO, lengths: np.ndarray) -> Iterator[tuple[list,
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encode = encoder(tokenizer).encode
+    encode, end = encoder(tokenizer).encode, np.array([END_ID], "<u4").tobytes()
     for batch in batches:
         for rows in text_slices(batch):
-            ids = [np.append(np.frombuffer(x, "<u4"), END_ID) for x in encode(rows.column("text").to_pylist())]
+            texts = [x + end for x in encode(rows.column("text").to_pylist())]
+            ids = np.frombuffer(b"".join(texts), "<u4")
             # Two bytes an id where the vocabulary allows it.
-            wide = max(int(x.max()) for x in ids) > 0xFFFF
-            data = [x.astype("<u4" if wide else "<u2").tobytes() for x in ids]
-            yield pa.record_batch({"key": rows.column("key"), "wide": [wide] * len(ids), "ids": pa.array(data, pa.binary())})
+            wide = bool(ids.max() > 0xFFFF)
+            cuts = np.cumsum([0, *map(len, texts)]).astype(np.int32) // (1 if wide else 2)
+            data = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(cuts), pa.py_buffer(ids if wide else ids.astype("<u2"))])
+            yield pa.record_batch({"key": rows.column("key"), "wide": [wide] * len(texts), "ids": data})
 
 
 def _arrays(batch: pa.RecordBatch) -> list[np.ndarray]:

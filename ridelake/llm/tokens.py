@@ -15,7 +15,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Remembered pieces of a process: about 200 bytes each.
-MAX_PIECES = 500_000
+MAX_PIECES = 1_000_000
+# Words joined into one text for the tokenizer, whose time a word grows with longer ones.
+JOINED_WORDS = 64
 _TAIL = ".,;:!?"
 
 
@@ -41,21 +43,25 @@ class PieceEncoder:
     def _many(self, words: list[str], lead: str) -> dict[str, bytes]:
         """Ids of words, each after ``lead``, by joining them with a mark that none contains."""
         out = {}
-        for at in range(0, len(words), 2000):
-            part = words[at : at + 2000]
-            gap = self.mark if self.keeps_space else f" {self.mark} "
-            joined = self.tokenizer.encode_batch_fast([gap.join(lead + w for w in part)], add_special_tokens=False)[0]
-            ids = np.array(joined.ids, "<u4")
-            cuts = [-1, *np.flatnonzero(ids == self.mark_id), len(ids)]
-            out |= {w: ids[a + 1 : b].tobytes() for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True)}
+        gap = self.mark if self.keeps_space else f" {self.mark} "
+        parts = [words[at : at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)]
+        for at in range(0, len(parts), 64):
+            group = parts[at : at + 64]
+            texts = [gap.join([lead + w for w in part]) for part in group]
+            for part, joined in zip(group, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                ids = np.array(joined.ids, "<u4")
+                data, cuts = ids.tobytes(), [-4, *(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)]
+                out.update((w, data[a + 4 : b]) for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
         return out
 
     def _learn(self, new: set[str], lead: str) -> dict[str, bytes]:
         """Ids of new words; closing punctuation is a token run of its own after a letter."""
-        cores = {w: c if (c := w.rstrip(_TAIL)) and c[-1].isalpha() else w for w in new}
-        ids = self._many(sorted(set(cores.values())), lead)
-        tails = {t: np.array(self._ids(t), "<u4").tobytes() for t in {w[len(c) :] for w, c in cores.items()} if t}
-        return {w: ids[c] + tails.get(w[len(c) :], b"") for w, c in cores.items()}
+        ended = {w: c for w in new if w[-1] in _TAIL and (c := w.rstrip(_TAIL)) and c[-1].isalpha()}
+        known = self.pieces if lead or not self.keeps_space else {}
+        ids = self._many([*(new - ended.keys()), *(set(ended.values()) - new - known.keys())], lead)
+        tails = {t: np.array(self._ids(t), "<u4").tobytes() for t in {w[len(c) :] for w, c in ended.items()}}
+        ids.update([(w, (ids.get(c) or known[c]) + tails[w[len(c) :]]) for w, c in ended.items()])
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null is empty."""
