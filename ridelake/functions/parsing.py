@@ -12,14 +12,8 @@ from pyspark.sql import types as T
 
 from ridelake.columns import MESSAGE_FIELDS
 
-CORRUPT_FIELD = "_corrupt_record"
-
-# Declared schema of a trip message: the eight fields, all text, plus a slot
-# Spark fills with the raw text when the payload is not a JSON object.
-MESSAGE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+# Declared schema of a trip message: the eight fields, all text.
+MESSAGE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS])
 
 # Decimal text with optional sign and exponent, or the special float words
 # Spark reads (NaN, Inf, Infinity), surrounded by optional white space.
@@ -29,6 +23,9 @@ _INT_TEXT = r"^\s*([+-]?\d+)\s*$"
 # Integer text whose fraction, if any, is dropped.
 _INT_WITH_FRACTION_TEXT = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 
+# A date, or a date and time with an optional fraction.
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
@@ -38,28 +35,27 @@ def payload_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one JSON object that Spark could read.
+    """True when ``text`` is one complete JSON object.
 
-    ``parsed`` is ``from_json(text, MESSAGE_SCHEMA)``.  NULL, empty text,
-    truncated objects, arrays and bare words are not objects; neither is text
-    with trailing characters after the closing brace.
+    ``parsed`` is ``parse_payload(text)``.  NULL, empty text, truncated objects,
+    arrays, bare words, single quotes and an object followed by more text are not;
+    white space around the object is allowed.
     """
-    return (
-        text.isNotNull()
-        & parsed.isNotNull()
-        & parsed[CORRUPT_FIELD].isNull()
-        & F.rtrim(text).endswith("}")
-    )
+    return text.isNotNull() & parsed.isNotNull()
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse message text into a struct of the eight text fields and the
-    corrupt-record slot.
+    """Parse message text into a struct of the eight text fields, or NULL.
 
     Keys match case-sensitively, other keys are ignored, JSON null gives
-    NULL and an empty string stays empty.
+    NULL and an empty string stays empty.  The text is read as the only element
+    of an array, because the reader ignores what follows a single object.
     """
-    return F.from_json(text, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("\n]")), T.ArrayType(MESSAGE_SCHEMA), options)
+    # The filter names the parse once, so that it runs once.
+    whole = F.filter(F.array(elements), lambda found: F.size(found) == 1)
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def text_to_float(text: Column) -> Column:
@@ -78,7 +74,7 @@ def text_to_double(text: Column) -> Column:
 def text_to_timestamp(text: Column) -> Column:
     """Text as a naive timestamp (``yyyy-MM-dd HH:mm:ss``, a date alone or
     fractional seconds also parse); other text gives NULL."""
-    return text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def text_to_int(text: Column) -> Column:

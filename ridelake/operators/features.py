@@ -194,12 +194,19 @@ def split_train_test(
     return numbered.withColumn("is_test", bucket < int(round(test_fraction * 1_000_000))).drop("_copy")
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or backticks, for ``F.col`` and SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def feature_scaling(features: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per feature mean and population standard deviation (1 when it is 0)."""
     aggs = []
     for n in names:
-        aggs.append(F.avg(F.col(n).cast("double")).alias(f"{n}__mean"))
-        aggs.append(F.stddev_pop(F.col(n).cast("double")).alias(f"{n}__std"))
+        # NaN measures say nothing about the spread.
+        value = F.nanvl(F.col(quoted(n)).cast("double"), F.lit(None))
+        aggs.append(F.avg(value).alias(f"{n}__mean"))
+        aggs.append(F.stddev_pop(value).alias(f"{n}__std"))
     wide = features.agg(*aggs)
     return wide.select(
         F.inline(
@@ -207,9 +214,9 @@ def feature_scaling(features: DataFrame, names: Sequence[str]) -> DataFrame:
                 *[
                     F.struct(
                         F.lit(n).alias("feature"),
-                        F.col(f"{n}__mean").alias("mean"),
-                        F.when(F.coalesce(F.col(f"{n}__std"), F.lit(0.0)) == 0, 1.0)
-                        .otherwise(F.col(f"{n}__std"))
+                        F.col(quoted(f"{n}__mean")).alias("mean"),
+                        F.when(F.coalesce(F.col(quoted(f"{n}__std")), F.lit(0.0)) == 0, 1.0)
+                        .otherwise(F.col(quoted(f"{n}__std")))
                         .alias("scale"),
                     )
                     for n in names

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,21 +170,21 @@ def backfill_rows(trips: DataFrame, lookup: DataFrame) -> DataFrame:
 def backfill_trips_from_file(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append the monthly file's valid, enriched trips to a trips table.
 
-    The table is partitioned by source file and each run replaces the
-    partitions of the files it loads, so a rerun over the same file adds no
-    copies.  Returns the rows the table holds for the loaded files.
+    The table is partitioned by load, named after the file's full path.  A run
+    replaces only its own load, so a rerun adds no copies and files of other
+    folders stay.  Returns the rows the table holds for this load.
     """
     table = table or new_work_dir(spark, "trips_backfill")
-    trips = read_trip_file(spark, table_path(data_dir, "trip_records")).withColumn(
-        "_source", F.col("_metadata.file_name")
-    )
+    path = table_path(data_dir, "trip_records")
+    load_id = hashlib.sha256(path.encode()).hexdigest()[:16]
+    trips = read_trip_file(spark, path).withColumn("_source", F.lit(load_id))
     lookup = zone_lookup(read_parquet(spark, table_path(data_dir, "taxi_zones")))
-    rows = backfill_rows(trips, lookup).select(*BACKFILL_COLUMNS, F.col("_source").alias("source_file"))
+    rows = backfill_rows(trips, lookup).select(*BACKFILL_COLUMNS, F.col("_source").alias("load_id"))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
+        .partitionBy("load_id")
         .parquet(table)
     )
-    loaded = [r[0] for r in trips.select("_source").distinct().collect()]
-    return spark.read.parquet(table).where(F.col("source_file").isin(loaded)).select(*BACKFILL_COLUMNS)
+    written = spark.read.schema(rows.schema).parquet(table)
+    return written.where(F.col("load_id") == load_id).select(*BACKFILL_COLUMNS)

@@ -106,7 +106,15 @@ _FARE_RUNS: dict[tuple, tuple] = {}
 
 
 def _run_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """Names the application and the exact files of the trips table, so changed data is fitted anew."""
+    files = _stored_files(spark, data_dir).agg(F.count(F.lit(1)), F.sum(F.xxhash64("file").cast("decimal(20,0)")))
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), *files.first())
+
+
+def _stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    version = ("file_path", "file_size", "file_modification_time")
+    rows = spark.read.parquet(table_path(data_dir, "stored_trips"))
+    return rows.select(F.struct(*[F.col(f"_metadata.{c}") for c in version]).alias("file")).distinct()
 
 
 def fit_tip_run(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> TipRun:
@@ -181,7 +189,8 @@ def fit_fare_run(spark: SparkSession, data_dir: str):
     if key in _FARE_RUNS:
         return _FARE_RUNS[key]
     ensure_checkpoint_dir(spark)
-    rows = feat.fare_features(_stored(spark, data_dir))
+    # A fare that is not a number can neither be learned nor compared.
+    rows = feat.fare_features(_stored(spark, data_dir)).where(~F.isnan("fare_amount"))
     split = feat.split_train_test(rows).cache()
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")

@@ -51,11 +51,12 @@ def first_rows(indexed: DataFrame, n: int) -> DataFrame:
 
 def _plain_decimal(text):
     """Java's shortest digits of a double without an exponent: '1.0E-4' is
-    '0.0001' and '1.0E7' is '10000000.0'.  Values beyond 18 integer digits
-    keep the exponent form."""
+    '0.0001' and '1.0E7' is '10000000.0'.  Values that need more than 18
+    integer or 20 fraction digits keep the exponent form."""
     widened = text.try_cast("decimal(38,20)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(widened, r"0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E") & widened.isNotNull(), trimmed).otherwise(text)
+    exact = trimmed.try_cast("double") == text.try_cast("double")
+    return F.when(text.contains("E") & exact, trimmed).otherwise(text)
 
 
 def cell_text(column: str, dtype: T.DataType):

@@ -88,6 +88,21 @@ def test_backfill_rerun_adds_no_copies(spark, small_dir, scratch):
     assert first == again == spark.read.parquet(table).count()
 
 
+def test_backfill_keeps_loads_of_other_folders(spark, small_dir, medium_dir, scratch):
+    table = os.path.join(scratch, "trips")
+    counts = [files.backfill_trips_from_file(spark, d, table).count() for d in (small_dir, medium_dir, small_dir)]
+    assert counts[0] == counts[2]
+    assert spark.read.parquet(table).count() == counts[0] + counts[1]
+
+
+def test_small_doubles_keep_their_value_as_text(spark):
+    from ridelake.sources.csv import rows_as_text
+
+    values = [1.4210854715202004e-14, 1e-30, 1e-4, 1.5e7, -2.5e-300, 1e300, 0.1]
+    texts = rows_as_text(spark.createDataFrame([(v,) for v in values], "x double")).collect()
+    assert [float(r[0]) for r in texts] == values
+
+
 def test_missing_shape_file_gives_empty_table(spark, scratch, caplog):
     from ridelake.sources.tables import read_zone_shapes
 

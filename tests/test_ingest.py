@@ -165,3 +165,42 @@ def test_repeated_messages_point_to_first(spark):
     df = spark.createDataFrame(rows, "partition int, offset long, value binary, timestamp timestamp_ntz")
     got = sorted(tuple(r) for r in ops.repeated_messages(df).collect())
     assert got == [(0, 1, 0, 0, 3), (1, 0, 0, 0, 3)]
+
+
+def test_only_one_complete_json_object_is_read(spark):
+    from pyspark.sql import functions as F
+
+    from ridelake.functions.parsing import is_json_object, parse_payload
+
+    # Made-up payloads; the flag says whether each is one complete object.
+    cases = [
+        ('{"fare_amount": "1"}', True),
+        ('{"fare_amount": "1"}\n', True),
+        ('\t{"fare_amount": "1"} ', True),
+        ("{}", True),
+        ('{"fare_amount": "1"}}', False),
+        ('{"fare_amount": "1"}{"fare_amount": "2"}', False),
+        ('{"fare_amount": "1"},{"fare_amount": "2"}', False),
+        ("{'fare_amount': '1'}", False),
+        ('{"fare_amount": "1"', False),
+        ("", False),
+        ("5", False),
+        ("null", False),
+        ("[]", False),
+        (None, False),
+    ]
+    rows = spark.createDataFrame(cases, "t string, want boolean").withColumn("p", parse_payload(F.col("t")))
+    got = rows.select("t", "want", is_json_object(F.col("t"), F.col("p")).alias("ok")).collect()
+    assert [(r.t, bool(r.ok)) for r in got] == cases
+
+
+def test_only_plain_timestamps_are_read(spark):
+    from pyspark.sql import functions as F
+
+    from ridelake.functions.parsing import text_to_timestamp
+
+    good = ["2024-12-01 08:00:00", "2024-12-01", "2024-12-01 08:00:00.25"]
+    bad = ["2024", "2024-12-1 8:0:0", "2024-12-01T08:00:00", "2024-12-01 08:00:00+05:00", "", "x"]
+    rows = spark.createDataFrame([(x,) for x in good + bad], "t string")
+    got = [r[0] is not None for r in rows.select(text_to_timestamp(F.col("t"))).collect()]
+    assert got == [True] * len(good) + [False] * len(bad)
