@@ -31,9 +31,6 @@ WINDOW = 16
 LANES = 256
 # Words whose counts each task holds; the rest is looked up by a join.
 COMMON_WORDS = 1 << 18
-# Share of the training texts whose gradients are used; counts use all.
-GRADIENT_SHARE = 0.1
-PASSES = 2
 
 
 @dataclass
@@ -274,8 +271,8 @@ def _score(batches: Iterator[pa.RecordBatch], net: Network, vocabulary: Vocabula
         )
 
 
-def _learned(texts: DataFrame, net: Network, vocabulary: Vocabulary) -> Network:
-    for _ in range(PASSES):
+def _learned(texts: DataFrame, net: Network, vocabulary: Vocabulary, passes: int) -> Network:
+    for _ in range(passes):
         sums = texts.mapInArrow(partial(_learn, net=net, vocabulary=vocabulary), "k long, total double, seen long")
         weights = sums.groupBy("k").agg((F.sum("total") / F.sum("seen")).alias("w")).orderBy("k").collect()
         if weights:
@@ -283,10 +280,11 @@ def _learned(texts: DataFrame, net: Network, vocabulary: Vocabulary) -> Network:
     return net
 
 
-def score_texts(docs: DataFrame, held_out, key: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, held_out, key: str = "doc_id", passes: int = 1) -> DataFrame:
     """Log10 probability of every whole text under the unigram and the recurrent model.
 
-    ``held_out`` is a boolean column; both models learn from the other rows.  Gives
+    ``held_out`` is a boolean column; both models learn from all other rows, the
+    network in ``passes`` over them.  Gives
     ``(key, held_out, n_tokens, n_known, train_tokens, base_score, score)``.  A null
     or blank text is only its end token.  Repeated and null keys keep their rows;
     other columns are ignored.  Without training rows every word is unseen.
@@ -310,8 +308,7 @@ def score_texts(docs: DataFrame, held_out, key: str = "doc_id") -> DataFrame:
     inside = _looked_up(ranked, vocabulary.common, vocabulary.counts)
     outside = tokens - int(inside.sum()) + 0.5 * (distinct - len(ranked) + 1)
     net = initial_network(np.maximum(inside, 0.5), outside)
-    share = F.pmod(F.xxhash64("text"), F.lit(1000)) < int(1000 * GRADIENT_SHARE)
-    net = _learned(learning.where(share).select("text"), net, vocabulary)
+    net = _learned(learning.select("text"), net, vocabulary, passes)
 
     columns = "held_out boolean, n_tokens long, known long, unknown long, common double, common_out double, model double, rare array<long>"
     scored = docs.mapInArrow(partial(_score, net=net, vocabulary=vocabulary), f"key {kind}, {columns}")
