@@ -126,3 +126,11 @@ def test_fare_model_quality(spark, small_dir):
     labels = split.where("NOT is_test").agg(F.min("fare_amount"), F.max("fare_amount")).first()
     bounds = scored.agg(F.min("prediction"), F.max("prediction")).first()
     assert labels[0] <= bounds[0] and bounds[1] <= labels[1]
+
+
+def test_scaling_takes_dotted_names_and_skips_nan(spark):
+    from ridelake.operators.features import feature_scaling
+
+    rows = spark.createDataFrame([(1.0,), (3.0,), (float("nan"),)], "x double").toDF("pu_borough_St. B")
+    (row,) = feature_scaling(rows, ["pu_borough_St. B"]).collect()
+    assert (row["feature"], row["mean"], row["scale"]) == ("pu_borough_St. B", 2.0, 1.0)
