@@ -15,7 +15,8 @@ least ``similarity``.  The join is exact:
    intersected exactly.
 
 A tile holds a bounded number of rows: a larger one is split into blocks that
-meet pairwise.
+meet pairwise.  Two sets that share many shingles meet in many tiles, but only
+the tile of an early one reports them.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ from ridelake.session import new_work_dir
 HASH_BYTES = 6
 MINIMUMS = 12
 TILE_ROWS = 1024
+# Lowest shingles of a set that its rows carry, to tell which tile reports a pair.
+EARLY = 12
+# Stands after the last shingle; shingles have 48 bits.
+NO_SHINGLE = 1 << 62
 MAX_FREQUENT = 100_000
 # Rows of two or three longs, so at most some tens of megabytes per broadcast.
 BROADCAST_ROWS = 1_000_000
@@ -161,12 +166,18 @@ def _grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 
 
 def tile_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of each tile that its signatures can't rule out."""
+    """Pairs of each tile that its signatures can't rule out.
+
+    A pair is left to another tile if both sets are guests of this size band,
+    come from one block of two, or have a lower shingle in common.
+    """
     share = (1 - similarity) / (1 + similarity)
     for table in _grouped(batches, "tile"):
         tiles = table.column("tile").to_numpy()
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(tiles)) + 1, [len(tiles)]])
         nodes, groups, sizes = (table.column(c).to_numpy() for c in ("node", "component", "n"))
+        shingles, blocks, at_home = (table.column(c).to_numpy() for c in ("shingle", "own", "at_home"))
+        early = table.column("early").combine_chunks().flatten().to_numpy().reshape(-1, EARLY)
         bits = table.column("bits").combine_chunks()
         found: set[tuple[int, int]] = set()
         for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
@@ -176,13 +187,21 @@ def tile_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator
             width = min(map(len, packed)) * 8
             marks = np.stack([folded(x, width) for x in packed])
             n = sizes[start:stop]
+            one_block = (blocks[start:stop] == blocks[start]).all()
             for i in range(stop - start - 1):
                 total, rest = n[i] + n[i + 1 :], slice(start + i + 1, stop)
                 differ = np.bitwise_count(marks[i + 1 :] ^ marks[i]).sum(axis=1)
                 # A differing bit is an element of only one of the sets.
                 close = np.maximum(differ, np.abs(n[i] - n[i + 1 :])) <= share * total + 1e-9
                 close &= groups[rest] != groups[start + i]
-                for j in np.flatnonzero(close) + start + i + 1:
+                close &= at_home[rest] | at_home[start + i]
+                if not one_block:
+                    close &= blocks[rest] != blocks[start + i]
+                others = np.flatnonzero(close) + start + i + 1
+                if len(others):
+                    lower = early[start + i][early[start + i] < shingles[start]]
+                    others = others[~np.isin(early[others], lower).any(axis=1)]
+                for j in others:
                     a, b = int(nodes[start + i]), int(nodes[j])
                     found.add((min(a, b), max(a, b)))
         if found:
@@ -242,8 +261,10 @@ def _tile_rows(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     to its own band and the next.  A tile above ``TILE_ROWS`` is cut into blocks
     by a hash of the node, and each pair of blocks becomes a tile.
     """
+    lowest = F.concat(F.array_sort(F.collect_list("shingle")), F.array_repeat(F.lit(NO_SHINGLE), EARLY))
+    early = rows.groupBy("node").agg(F.slice(lowest, 1, EARLY).alias("early"))
     band = F.floor(F.log("n") / -math.log(similarity) + 1e-9)
-    rows = rows.select("*", F.explode(F.array(band, band + 1)).alias("band"))
+    rows = rows.select("*", F.explode(F.array(band, band + 1)).alias("band")).withColumn("at_home", F.col("band") == band)
     sizes = rows.groupBy("shingle", "band").agg(
         F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("blocks"), F.min("component").alias("c0"), F.max("component").alias("c1")
     )
@@ -253,8 +274,8 @@ def _tile_rows(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     rows = rows.select("*", other.alias("other"))
     tile = F.xxhash64("shingle", "band", F.least("own", "other"), F.greatest("own", "other"))
     bits = sets.join(bounded_broadcast(rows.select("node").distinct(), BROADCAST_ROWS), "node", "left_semi")
-    bits = bits.groupBy("node").agg(F.first("bits").alias("bits"))
-    return rows.select(tile.alias("tile"), "node", "component", "n").join(bits, "node")
+    bits = bits.groupBy("node").agg(F.first("bits").alias("bits")).join(early, "node")
+    return rows.select(tile.alias("tile"), "shingle", "own", "at_home", "node", "component", "n").join(bits, "node")
 
 
 def _frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
