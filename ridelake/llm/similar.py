@@ -266,9 +266,9 @@ def _tile_rows(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     band = F.floor(F.log("n") / -math.log(similarity) + 1e-9)
     rows = rows.select("*", F.explode(F.array(band, band + 1)).alias("band")).withColumn("at_home", F.col("band") == band)
     sizes = rows.groupBy("shingle", "band").agg(
-        F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("blocks"), F.min("component").alias("c0"), F.max("component").alias("c1")
+        F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("blocks"), F.min("component").alias("c0"), F.max("component").alias("c1"), F.bool_or("at_home").alias("needed")
     )
-    sizes = sizes.where("c0 != c1").drop("c0", "c1")
+    sizes = sizes.where("c0 != c1 AND needed").select("shingle", "band", "blocks")
     rows = rows.join(sizes, ["shingle", "band"]).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     rows = rows.select("*", other.alias("other"))
