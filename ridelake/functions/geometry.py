@@ -97,11 +97,13 @@ def split_parts(kind: Column, body: Column) -> Column:
 
 
 def points_are_valid(raw_parts: Column) -> Column:
+    """True when every ring is closed and every point has two numbers."""
     return F.forall(
         raw_parts,
         lambda poly: F.forall(
             poly,
-            lambda ring: (F.size(ring) > 0)
+            lambda ring: (F.size(ring) >= 4)
+            & (F.get(ring, 0) == F.element_at(ring, -1))
             & F.forall(ring, lambda p: (p["n"] == 2) & p["x"].isNotNull() & p["y"].isNotNull()),
         ),
     )

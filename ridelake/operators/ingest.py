@@ -186,3 +186,19 @@ def repeated_messages(messages: DataFrame) -> DataFrame:
         (F.col("partition") != F.col("first_partition")) | (F.col("offset") != F.col("first_offset"))
     )
     return later.select(*MESSAGE_KEY, "first_partition", "first_offset", F.col("copies").cast("long"))
+
+
+def late_messages(messages: DataFrame, min_days: int = 1) -> DataFrame:
+    """Messages sent at least ``min_days`` full 24-hour days after their pickup.
+
+    Both times are wall-clock times.  A message without a readable pickup time
+    is left out; invalid trips and repeated payloads count like any other.
+    """
+    decoded = decode_messages(messages, keep=(*MESSAGE_KEY, "timestamp"))
+    times = decoded.select(
+        *MESSAGE_KEY,
+        text_to_timestamp(F.col("tpep_pickup_datetime")).alias("pickup_time"),
+        F.col("timestamp").cast("timestamp_ntz").alias("sent_time"),
+    )
+    days = F.extract(F.lit("DAY"), F.col("sent_time") - F.col("pickup_time")).cast("long")
+    return times.withColumn("days_late", days).where(F.col("days_late") >= min_days)

@@ -29,15 +29,16 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
 TRAINING_ROWS_PER_PARTITION = 1_000_000
 
 
+# A small table is still split for parallel training, into parts of this many rows.
+SMALL_TRAINING_PARTITIONS = 16
+SMALL_PARTITION_ROWS = 5_000
+
+
 def size_for_training(df: DataFrame, rows: int, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` with about ``rows / rows_per_partition`` partitions, at least the
-    cluster's parallelism: merged without a shuffle when there are too many,
-    spread when there are too few."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    target = max(parallelism, -(-rows // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    if current > target:
-        return df.coalesce(target)
-    if current < parallelism:
-        return df.repartition(target)
-    return df
+    """``df`` spread evenly over a number of partitions that only ``rows`` decides.
+
+    A forest draws its samples per partition, so a number taken from the
+    cluster's size would give each cluster another model.
+    """
+    small = min(SMALL_TRAINING_PARTITIONS, -(-rows // SMALL_PARTITION_ROWS))
+    return df.repartition(max(1, small, -(-rows // rows_per_partition)))

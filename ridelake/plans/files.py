@@ -12,15 +12,16 @@ from ridelake.columns import STORED_TRIP_COLUMNS, TRIP_RECORD_COLUMNS
 from ridelake.functions.parsing import duration_minutes
 from ridelake.functions.validity import validity_verdict
 from ridelake.operators.quality import negative_duration_trips as find_negative_durations
-from ridelake.operators.quality import main_month, repeated_rows, stray_pickups
-from ridelake.operators.zones import add_zones
+from ridelake.operators.quality import main_month, repaired_trips, repeated_rows, stray_pickups
+from ridelake.operators.zones import add_zones, taxi_balance
 from ridelake.session import new_work_dir
 from ridelake.sources.csv import (
     NULL_MARK,
     ROW_INDEX,
-    first_rows,
+    mark_texts,
     read_csv_typed,
     rows_as_text,
+    unmark_texts,
     with_row_index,
     write_csv,
 )
@@ -46,10 +47,7 @@ def indexed_trip_schema(spark: SparkSession, data_dir: str) -> T.StructType:
 
 def write_indexed_csv(spark: SparkSession, data_dir: str, target: str, n: int | None = None) -> None:
     """Write the trip file (or its first ``n`` rows) as CSV with a leading row index."""
-    indexed = with_row_index(spark, table_path(data_dir, "trip_records"))
-    if n is not None:
-        indexed = first_rows(indexed, n)
-    write_csv(rows_as_text(indexed), target)
+    write_csv(rows_as_text(with_row_index(spark, table_path(data_dir, "trip_records"), first=n)), target)
 
 
 def convert_trip_file_to_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -72,8 +70,7 @@ def prepare_trip_sample(
     sample_target = sample_target or new_work_dir(spark, "trip_sample_csv")
     schema = indexed_trip_schema(spark, data_dir)
     write_indexed_csv(spark, data_dir, full_target)
-    full = read_csv_typed(spark, full_target, schema)
-    write_csv(rows_as_text(first_rows(full, n)), sample_target)
+    write_indexed_csv(spark, data_dir, sample_target, n)
     return read_csv_typed(spark, sample_target, schema)
 
 
@@ -82,9 +79,7 @@ def publish_trip_messages(
 ) -> DataFrame:
     """One keyless JSON message per trip row, every value a string; the
     messages are written to message files (or a topic) before returning."""
-    indexed = with_row_index(spark, table_path(data_dir, "trip_records"))
-    if n is not None:
-        indexed = first_rows(indexed, n)
+    indexed = with_row_index(spark, table_path(data_dir, "trip_records"), first=n)
     cols = [ROW_INDEX, *TRIP_RECORD_COLUMNS]
     messages = encode_json(indexed, cols, keep=(ROW_INDEX,))
     target = target or new_work_dir(spark, "trip_messages_out")
@@ -96,13 +91,13 @@ def export_trips_csv(spark: SparkSession, data_dir: str, target: str | None = No
     """Export the stored trips table to CSV (header, no index, replacing the
     target), report the row count, show five rows, return the export read back.
 
-    NULL is written as ``\\N`` and an empty text as ``""``, so the two stay
-    apart when the file is read back.
+    NULL is written as ``\\N``, an empty text as ``""`` and the text ``\\N`` with
+    one more backslash, so the three stay apart when the file is read back.
     """
     stored = read_stored_trips(spark, table_path(data_dir, "stored_trips"))
     target = target or new_work_dir(spark, "trips_export_csv")
-    write_csv(rows_as_text(stored), target, null_mark=NULL_MARK)
-    exported = read_csv_typed(spark, target, stored.schema, null_mark=NULL_MARK)
+    write_csv(mark_texts(rows_as_text(stored)), target, null_mark=NULL_MARK)
+    exported = unmark_texts(read_csv_typed(spark, target, stored.schema, null_mark=NULL_MARK))
     rows = exported.count()
     print(f"Exported {rows:,} trips to {target}")
     exported.show(5, truncate=False)
@@ -126,6 +121,19 @@ def repeated_stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_rows(stored, STORED_TRIP_COLUMNS)
 
 
+def repair_trips_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the stored trips anew with one row per trip and return the new table."""
+    table = table or new_work_dir(spark, "repaired_trips")
+    stored = read_stored_trips(spark, table_path(data_dir, "stored_trips")).select(*STORED_TRIP_COLUMNS)
+    repaired_trips(stored).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+def taxi_balance_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and their running balance per zone and hour, to see where taxis run short."""
+    return taxi_balance(valid_file_trips(read_trip_file(spark, table_path(data_dir, "trip_records"))))
+
+
 def stray_pickup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid stored trips whose pickup lies outside the table's main month."""
     stored = read_stored_trips(spark, table_path(data_dir, "stored_trips"))
@@ -149,9 +157,8 @@ BACKFILL_COLUMNS = (
 )
 
 
-def backfill_rows(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Valid trips of the monthly file, checked by the stream's rules on
-    32-bit measures and enriched with zones."""
+def valid_file_trips(trips: DataFrame) -> DataFrame:
+    """Trips of the monthly file that pass the stream's rules on 32-bit measures."""
     typed = trips.select(
         F.col("tpep_pickup_datetime").alias("pickup_time"),
         F.col("tpep_dropoff_datetime").alias("dropoff_time"),
@@ -161,10 +168,8 @@ def backfill_rows(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         "passenger_count",
         F.col("PULocationID").cast("int").alias("pulocationid"),
         F.col("DOLocationID").cast("int").alias("dolocationid"),
-        "_source",
     ).withColumn("trip_duration_minutes", duration_minutes(F.col("pickup_time"), F.col("dropoff_time")))
-    valid = typed.where(validity_verdict())
-    return add_zones(valid, lookup, F.col("pulocationid"), F.col("dolocationid"))
+    return typed.where(validity_verdict())
 
 
 def backfill_trips_from_file(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -177,9 +182,10 @@ def backfill_trips_from_file(spark: SparkSession, data_dir: str, table: str | No
     table = table or new_work_dir(spark, "trips_backfill")
     path = table_path(data_dir, "trip_records")
     load_id = hashlib.sha256(path.encode()).hexdigest()[:16]
-    trips = read_trip_file(spark, path).withColumn("_source", F.lit(load_id))
+    trips = valid_file_trips(read_trip_file(spark, path))
     lookup = zone_lookup(read_parquet(spark, table_path(data_dir, "taxi_zones")))
-    rows = backfill_rows(trips, lookup).select(*BACKFILL_COLUMNS, F.col("_source").alias("load_id"))
+    enriched = add_zones(trips, lookup, F.col("pulocationid"), F.col("dolocationid"))
+    rows = enriched.select(*BACKFILL_COLUMNS, F.lit(load_id).alias("load_id"))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -40,6 +40,8 @@ TYPED_COLUMNS = (
     "trip_duration_minutes",
 )
 UNDECIDED_COLUMNS = STREAM_REJECTED_COLUMNS[:-1]
+# Message files per micro-batch: a backlog is worked off in steps, not held at once.
+FILES_PER_BATCH = 8
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +105,14 @@ def repeated_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.repeated_messages(_messages(spark, data_dir))
 
 
+def late_trip_messages(spark: SparkSession, data_dir: str, min_days: int = 1) -> DataFrame:
+    """Messages sent ``min_days`` full days or more after the trip's pickup."""
+    return ops.late_messages(_messages(spark, data_dir), min_days)
+
+
 def _run_stream(spark: SparkSession, data_dir: str, name: str, keep_preview: bool = False) -> IngestTables:
     tables = IngestTables(new_work_dir(spark, name))
-    messages = subscribe(spark, table_path(data_dir, "trip_messages"))
+    messages = subscribe(spark, table_path(data_dir, "trip_messages"), max_per_trigger=FILES_PER_BATCH)
     lookup = read_zone_lookup(spark, table_path(data_dir, "taxi_zones"))
     run_until_caught_up(messages, lookup, tables, keep_undecided=True, keep_preview=keep_preview, show_preview=True)
     return tables

@@ -220,3 +220,8 @@ def train_fare_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_trips_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out fare rows with the regressor's prediction."""
     return fit_fare_run(spark, data_dir)[2]
+
+
+def fare_residuals_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare model's held-out error per pickup zone, to find zones it misprices."""
+    return ml.fare_residuals(score_trips_fare(spark, data_dir))

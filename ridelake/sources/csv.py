@@ -9,9 +9,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,14 +22,15 @@ ROW_INDEX = "row_index"
 NULL_MARK = "\\N"
 
 
-def with_row_index(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def with_row_index(spark: SparkSession, path: str, fmt: str = "parquet", first: int | None = None) -> DataFrame:
     """Read a table and add ``row_index``: the 0-based position of each row in
     file order (rows within a file, files in name order).
 
     Each row's position within its file comes from the reader
     (``_metadata.row_index``); the per-file offsets are a running sum over
     one row per file, joined back by broadcast.  No sort of the rows is
-    needed, and a prefix of the table prunes whole files.
+    needed.  With ``first``, only that many rows are returned, and files that
+    start after them are not read.
     """
     raw = spark.read.format(fmt).load(path)
     data_cols = raw.columns
@@ -40,13 +41,26 @@ def with_row_index(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     # One row per file: a window over the whole small table is cheap.
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    if first is not None:
+        last_file = offsets.where(F.col("_offset") < first).agg(F.max("_file")).first()[0]
+        located = located.where(F.col("_file") <= F.lit(last_file))
     indexed = located.join(bounded_broadcast(offsets), "_file")
-    return indexed.select((F.col("_offset") + F.col("_pos")).cast("long").alias(ROW_INDEX), *data_cols)
+    indexed = indexed.select((F.col("_offset") + F.col("_pos")).cast("long").alias(ROW_INDEX), *data_cols)
+    return indexed if first is None else indexed.where(F.col(ROW_INDEX) < first)
 
 
-def first_rows(indexed: DataFrame, n: int) -> DataFrame:
-    """The rows whose ``row_index`` is below ``n``: a prefix, not a sample."""
-    return indexed.where(F.col(ROW_INDEX) < n)
+def mark_texts(df: DataFrame) -> DataFrame:
+    """Texts that look like the NULL mark get one more backslash."""
+    return _texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unmark_texts(df: DataFrame) -> DataFrame:
+    """Undo :func:`mark_texts`."""
+    return _texts(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 1 << 30)).otherwise(c))
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f.name)) for f in df.schema if isinstance(f.dataType, T.StringType)})
 
 
 def _plain_decimal(text):

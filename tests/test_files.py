@@ -42,8 +42,29 @@ def test_row_index_across_files(spark, medium_dir, scratch):
     rows.limit(30).coalesce(1).write.parquet(f"{folder}/a")
     indexed = with_row_index(spark, f"{folder}/*/*.parquet")
     assert indexed.count() == 130
-    first = indexed.where("row_index < 30").count()
-    assert first == 30
+    smaller = spark.read.parquet(f"{folder}/a").collect()
+    first = indexed.where("row_index < 30").orderBy("row_index").drop("row_index").collect()
+    assert first == smaller
+
+
+def test_prefix_reads_only_the_files_that_hold_it(spark, scratch):
+    for name, start in (("a", 0), ("b", 100), ("c", 200)):
+        spark.range(start, start + 100).coalesce(1).write.parquet(f"{scratch}/{name}")
+    prefix = with_row_index(spark, f"{scratch}/*/*.parquet", first=150)
+    assert sorted(tuple(r) for r in prefix.collect()) == [(i, i) for i in range(150)]
+    plan = prefix._jdf.queryExecution().optimizedPlan().toString()
+    assert "/b/part-" in plan and "/c/part-" not in plan
+    assert with_row_index(spark, f"{scratch}/*/*.parquet", first=0).count() == 0
+
+
+def test_null_mark_as_text_survives_an_export(spark, scratch):
+    from ridelake.sources.csv import NULL_MARK, mark_texts, read_csv_typed, unmark_texts
+
+    # Made-up cells that look like the mark of a missing one.
+    rows = spark.createDataFrame([(1, "\\N"), (2, "\\\\N"), (3, None), (4, ""), (5, "N"), (6, "a\\N")], "k int, t string")
+    write_csv(mark_texts(rows), f"{scratch}/csv", null_mark=NULL_MARK)
+    back = unmark_texts(read_csv_typed(spark, f"{scratch}/csv", rows.schema, null_mark=NULL_MARK))
+    assert _multiset(back) == _multiset(rows)
 
 
 def test_sample_is_a_prefix(spark, medium_dir, scratch):
@@ -136,3 +157,19 @@ def test_zone_shapes_from_csv(spark, medium_dir, scratch):
     shapes = read_zone_shapes(spark, target, fmt="csv")
     want = read_zone_shapes(spark, f"{medium_dir}/zone_shapes.parquet")
     assert _multiset(shapes) == _multiset(want)
+
+
+def test_repaired_table_has_one_row_per_trip(spark, small_dir, scratch):
+    from ridelake.columns import STORED_TRIP_COLUMNS
+    from ridelake.operators.quality import ZONE_NAMES, repaired_trips
+
+    stored = spark.read.parquet(f"{small_dir}/stored_trips.parquet").select(*STORED_TRIP_COLUMNS)
+    own = [c for c in STORED_TRIP_COLUMNS if c not in ZONE_NAMES]
+    # Made-up replay: every row again, under another zone name.
+    twice = stored.unionByName(stored.withColumn("pu_zone", F.lit("~")))
+    repaired = repaired_trips(twice).cache()
+    assert repaired.count() == stored.select(*own).distinct().count()
+    assert repaired.agg(F.sum("stored_rows")).first()[0] == 2 * stored.count()
+    again = repaired_trips(repaired.drop("stored_rows"))
+    assert _multiset(again) == _multiset(repaired.withColumn("stored_rows", F.lit(1)))
+    assert files.repair_trips_table(spark, small_dir, f"{scratch}/t").agg(F.sum("stored_rows")).first()[0] == stored.count()

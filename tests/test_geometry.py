@@ -20,6 +20,7 @@ SHAPES = [
     (6, 6, None, None),
     (7, 7, "MULTIPOLYGON (((0 0, 2 0, 2 2", None),
     (8, 8, "POLYGON ((0 0, 1 1, 2 2, 0 0))", None),
+    (12, 12, "POLYGON ((0 0, 4 0, 4 4))", None),
     (9, 9, "  polygon((0 0,0 2,2 2,2 0,0 0)) ", (1.0, 1.0)),
     (10, 10, "POINT (1 2)", None),
     (11, 11, "MULTIPOLYGON EMPTY", None),
@@ -52,6 +53,7 @@ def test_failure_reasons(shapes):
         8: "zero_area",
         10: "unparseable",
         11: "empty",
+        12: "unparseable",
     }
 
 

@@ -204,3 +204,14 @@ def test_only_plain_timestamps_are_read(spark):
     rows = spark.createDataFrame([(x,) for x in good + bad], "t string")
     got = [r[0] is not None for r in rows.select(text_to_timestamp(F.col("t"))).collect()]
     assert got == [True] * len(good) + [False] * len(bad)
+
+
+def test_late_messages_count_full_days(spark):
+    from datetime import datetime
+
+    # Made-up messages, all sent at noon on 3 May.
+    pickups = ["2025-05-01 13:00:00", "2025-05-02 12:00:00", "2025-05-02 12:00:01", "2025-05-04 00:00:00", "soon"]
+    rows = [(0, i, f'{{"tpep_pickup_datetime": "{t}"}}'.encode(), datetime(2025, 5, 3, 12)) for i, t in enumerate(pickups)]
+    messages = spark.createDataFrame(rows, "partition int, offset long, value binary, timestamp timestamp_ntz")
+    late = ops.late_messages(messages).select("offset", "days_late").collect()
+    assert sorted(tuple(r) for r in late) == [(0, 1), (1, 1)]

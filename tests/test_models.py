@@ -68,6 +68,22 @@ def test_number_copies_counts_each_group(spark):
     assert got == [("a", 0), ("a", 1), ("a", 2), ("b", 0)]
 
 
+def test_very_frequent_rows_are_numbered_in_chunks(spark):
+    from ridelake.operators.quality import COPIES_PER_CHUNK
+
+    n = 2 * COPIES_PER_CHUNK + 1
+    rows = feat.number_copies(spark.range(n).select(F.lit("x").alias("k")), ["k"], "i")
+    assert tuple(rows.agg(F.count("i"), F.countDistinct("i"), F.max("i")).first()) == (n, n, n - 1)
+
+
+def test_training_partitions_follow_the_rows(spark):
+    from ridelake.operators.partitions import size_for_training
+
+    rows = spark.range(20_000)
+    sizes = {size_for_training(rows.repartition(k), 20_000).rdd.getNumPartitions() for k in (1, 3, 40)}
+    assert sizes == {4}
+
+
 def test_scaling_and_weights(spark, medium_dir):
     scaling = {r["feature"]: (r["mean"], r["scale"]) for r in jobs.tip_feature_scaling(spark, medium_dir).collect()}
     assert scaling["is_weekend"][1] > 0
@@ -122,10 +138,14 @@ def test_importances_cover_features(tip_run):
 def test_fare_model_quality(spark, small_dir):
     model, split, scored = jobs.fit_fare_run(spark, small_dir)
     s = ml.regression_summary(scored).first()
-    assert s["r2"] > 0.7
+    assert s["r2"] > 0.8
     labels = split.where("NOT is_test").agg(F.min("fare_amount"), F.max("fare_amount")).first()
     bounds = scored.agg(F.min("prediction"), F.max("prediction")).first()
     assert labels[0] <= bounds[0] and bounds[1] <= labels[1]
+    zones = jobs.fare_residuals_by_pickup_zone(spark, small_dir).collect()
+    assert sum(r["test_trips"] for r in zones) == s["test_rows"]
+    squares = sum(r["test_trips"] * (r["mean_error"] ** 2 + r["error_stddev"] ** 2) for r in zones)
+    assert squares / s["test_rows"] == pytest.approx(s["mse"])
 
 
 def test_scaling_takes_dotted_names_and_skips_nan(spark):

@@ -27,6 +27,7 @@ JOBS = {
     "repeated_stored_trips": files.repeated_stored_trips,
     "export_trips_csv": files.export_trips_csv,
     "backfill_trips_from_file": files.backfill_trips_from_file,
+    "taxi_balance_by_zone_hour": files.taxi_balance_by_zone_hour,
     "read_zone_lookup": zones.read_zone_lookup,
     "read_zone_shapes": zones.read_zone_shapes,
     "enrich_trip_zones": zones.enrich_trip_zones,

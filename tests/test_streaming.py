@@ -85,14 +85,15 @@ def test_console_preview_prints_five_rows(spark, messages, lookup, scratch, caps
     assert spark.read.parquet(tables.preview).count() == 5
 
 
-def test_kafka_source_options(spark):
-    """The Kafka path is configured but not run: no broker or connector here."""
-    try:
-        stream = subscribe(spark, "broker:9092", fmt="kafka", topic="ride_events", starting_offsets="earliest")
-    except Exception as exc:
-        assert "kafka" in str(exc).lower()
-    else:
-        assert stream.isStreaming
+def test_ingest_works_off_a_backlog_in_several_batches(spark, messages, lookup, scratch, small_dir):
+    from ridelake.plans import ingest as jobs
+
+    folder = os.path.join(scratch, "data")
+    messages.repartition(jobs.FILES_PER_BATCH + 1).write.parquet(f"{folder}/trip_messages.parquet")
+    spark.read.parquet(f"{small_dir}/taxi_zones.parquet").write.parquet(f"{folder}/taxi_zones.parquet")
+    counts = jobs.stream_verdict_counts_by_batch(spark, folder).collect()
+    assert {r["batch_id"] for r in counts} == {0, 1}
+    assert sum(r["messages"] for r in counts) == messages.count()
 
 
 def test_verdict_counts_per_batch_add_up(spark, messages, lookup, scratch):
