@@ -4,13 +4,14 @@ Two documents link when their shingle sets have a Jaccard similarity of at
 least ``similarity``.  The join is exact:
 
 1. Each text becomes a sorted array of 48-bit shingle hashes and a bitmap
-   signature.  Shingles that many documents share sort last; any common order
-   of all shingles gives the same links.
+   signature.
 2. Documents that agree on a minimum hash are compared with one member of
    their group.  This joins large groups of near copies in linear work.
-3. Two linked documents share one of their first ``(1 - similarity)`` shingles.
-   A shingle whose documents are already in one group needs no more work.  The
-   others form tiles by shingle and size band.  In a tile, differing signature
+3. In any common order of all shingles, two linked documents share some of
+   their first ones (shingles that many documents have come last).  A bit map
+   of bounded size marks the first shingles that several groups have.  Documents
+   with too few marked ones have no further links and need no more work.
+4. The others form tiles by shingle and size band.  In a tile, differing signature
    bits bound the overlap of two sets from above; pairs that pass are
    intersected exactly.
 
@@ -27,17 +28,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
-from ridelake.llm.text import mix, shingle_sets, text_slices
+from ridelake.llm.text import SLICE_BYTES, mix, shingle_sets, text_slices
 from ridelake.operators.joins import bounded_broadcast
 from ridelake.session import new_work_dir
 
 HASH_BYTES = 6
 MINIMUMS = 12
 TILE_ROWS = 1024
+# Pairs whose signatures are compared at a time.
+PAIRS = 100_000
 # Lowest shingles of a set that its rows carry, to tell which tile reports a pair.
 EARLY = 12
 # Stands after the last shingle; shingles have 48 bits.
@@ -46,8 +50,16 @@ MAX_FREQUENT = 100_000
 # Rows of two or three longs, so at most some tens of megabytes per broadcast.
 BROADCAST_ROWS = 1_000_000
 
+# Bits of the map of shared shingles for each shingle of the corpus, and at most (128 MB).
+MAP_BITS, MAX_MAP_BITS = 1, 1 << 30
+MARK = np.uint64(0xFFFFFFFFFF000000)
+# Shingles unpacked at a time.
+RUN_SHINGLES = 1 << 17
+# Shingles that one part of the map covers on average.
+PART_SHINGLES = 1_000_000
+
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, MINIMUMS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SET_TYPE = "row_key long, n long, node long, minimums array<long>, bits binary, shingles binary"
+_SET_TYPE = "row_key long, n long, node long, minimums array<long>, bits binary, shingles binary, often binary"
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
@@ -64,8 +76,16 @@ def _unpack(data: bytes) -> np.ndarray:
     return out.reshape(-1).view(np.uint64)
 
 
+def extra_shared(size):
+    """How many more first elements than needed are looked at, for a set of ``size``."""
+    return size // 8
+
+
 def prefix_length(size, similarity: float):
-    """How many first elements of a set suffice to meet every similar set."""
+    """How many first elements of a set suffice to meet every similar set.
+
+    With k more elements on both sides, similar sets share k more.
+    """
     return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
 
 
@@ -85,26 +105,22 @@ def folded(bits: bytes, width: int) -> np.ndarray:
     return out
 
 
-def count_shared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Shingles that several documents of a slice share, with their counts."""
-    for batch in batches:
-        for rows in text_slices(batch):
-            values, counts = np.unique(_short(shingle_sets(rows, width)[0]), return_counts=True)
-            often = counts >= max(3, rows.num_rows // 200)
-            if often.any():
-                yield pa.record_batch({"shingle": values[often].astype(np.int64), "n": counts[often]})
+def _often(values: np.ndarray, texts: int) -> bytes | None:
+    """Shingles that several texts of a slice share, each followed by its count."""
+    found, counts = np.unique(values, return_counts=True)
+    often = counts >= max(3, texts // 200)
+    return np.stack([found[often].astype(np.int64), counts[often]], axis=1).tobytes() if often.any() else None
+
 
+def build_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """A row with sorted shingles, set digest, minimum hashes and signature for each text.
 
-def build_sets(batches: Iterator[pa.RecordBatch], width: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row with sorted shingles, set digest, minimum hashes and signature for each text."""
-    seen = np.zeros(1 << 20, dtype=bool)
-    seen[(frequent & np.uint64(len(seen) - 1)).astype(np.int64)] = True
+    The first row of each slice also carries the slice's common shingles.
+    """
     for batch in batches:
         for rows in text_slices(batch):
             hashes, bounds = shingle_sets(rows, width)
             values = _short(hashes)
-            maybe = np.flatnonzero(seen[(values & np.uint64(len(seen) - 1)).astype(np.int64)])
-            values[maybe[np.isin(values[maybe], frequent)]] |= np.uint64(1 << 47)
             full = np.flatnonzero(np.diff(bounds))
             nodes = np.zeros(rows.num_rows, np.uint64)
             lowest = np.zeros((rows.num_rows, MINIMUMS), np.uint64)
@@ -112,43 +128,127 @@ def build_sets(batches: Iterator[pa.RecordBatch], width: int, frequent: np.ndarr
                 nodes[full] = mix(np.add.reduceat(mix(values), bounds[full]))
                 for k, seed in enumerate(_SEEDS):
                     lowest[full, k] = np.minimum.reduceat(mix(hashes * seed), bounds[full])
-            sets = []
-            for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
-                own = values[start:stop]
-                own.sort()
-                sets.append(own)
-            sizes = np.diff(bounds)
+            sets = [values[start:stop] for start, stop in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.record_batch(
                 {
                     "row_key": rows.column("row_key"),
-                    "n": sizes,
+                    "n": np.diff(bounds),
                     "node": nodes.view(np.int64),
                     "minimums": pa.ListArray.from_arrays(
                         np.arange(rows.num_rows + 1, dtype=np.int32) * MINIMUMS, lowest.reshape(-1).view(np.int64)
                     ),
                     "bits": pa.array([signature(x) for x in sets], pa.binary()),
                     "shingles": pa.array([_pack(x) for x in sets], pa.binary()),
+                    "often": pa.array([_often(values, rows.num_rows), *[None] * (rows.num_rows - 1)], pa.binary()),
                 }
             )
 
 
-def first_shingles(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """One row for each shingle in the prefix of each set."""
+def _is_in(values: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """Which values are among a few, most of them being none."""
+    seen = np.zeros(1 << 22, dtype=bool)
+    low = np.uint64(len(seen) - 1)
+    seen[(few & low).astype(np.int64)] = True
+    found = seen[(values & low).astype(np.int64)]
+    maybe = np.flatnonzero(found)
+    found[maybe] = np.isin(values[maybe], few)
+    return found
+
+
+def _ranked(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of sets with all their shingles, each one's set, and its place there with frequent ones last."""
+    ends = np.cumsum(batch.column("n").to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + RUN_SHINGLES, side="right")))
+        part = batch.slice(start, stop - start)
+        values = _unpack(b"".join(part.column("shingles").to_pylist()))
+        sizes = part.column("n").to_numpy(zero_copy_only=False)
+        own, first = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+        late = _is_in(values, frequent)
+        lates = np.concatenate([[0], np.cumsum(late)])
+        lates_before = lates[:-1] - lates[first][own]
+        rare = sizes - (lates[first + sizes] - lates[first])
+        place = np.where(late, rare[own] + lates_before, np.arange(len(values)) - first[own] - lates_before)
+        yield part, values, own, place
+        start = stop
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def _marks(values: np.ndarray) -> np.ndarray:
+    """40 hashed bits of each shingle, in the upper part of the word."""
+    return mix(values) & MARK
+
+
+def first_marks(batches: Iterator[pa.RecordBatch], similarity: float, frequent: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """The first shingles of all sets by part of the map: 40 bits of the shingle, 24 of its group.
+
+    The group's bits also depend on the shingle, so two groups never look alike in all they share.
+    """
+    shift = np.uint64(64 - parts.bit_length() + 1)
     for batch in batches:
-        sizes = batch.column("n").to_numpy(zero_copy_only=False)
-        lengths = prefix_length(sizes, similarity)
-        step = 2000
-        for at in range(0, batch.num_rows, step):
-            part = slice(at, at + step)
-            packed = batch.column("shingles")[at : at + step]
-            values = [_unpack(x.as_py()[: k * HASH_BYTES]) for x, k in zip(packed, lengths[part], strict=True)]
-            own = np.repeat(np.arange(at, at + len(values)), lengths[part])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(values).view(np.int64)), *(batch.column(c).take(pa.array(own)) for c in ("node", "component", "n"))],
-                ["shingle", "node", "component", "n"],
+        for part, values, own, place in _ranked(batch, frequent):
+            sizes = part.column("n").to_numpy(zero_copy_only=False)
+            keep = place < (prefix_length(sizes, similarity) + extra_shared(sizes))[own]
+            groups = part.column("component").to_numpy(zero_copy_only=False).view(np.uint64)[own[keep]]
+            mixed = mix(values[keep])
+            marks = _distinct((mixed & MARK) | (mix(groups ^ mixed) >> np.uint64(40)))
+            numbers = (marks >> shift).astype(np.int64) if parts > 1 else np.zeros(len(marks), np.int64)
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(numbers)) + 1, [len(marks)]])
+            yield pa.record_batch(
+                {
+                    "part": numbers[cuts[:-1]],
+                    "marks": pa.array([marks[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+                }
             )
 
 
+def map_parts(batches: Iterator[pa.RecordBatch], parts: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Each part of the map, with a bit set for every shingle that several groups have."""
+    own_bits = bits // parts
+    for table in _grouped(batches, "part"):
+        numbers = table.column("part").to_numpy()
+        for number in np.unique(numbers):
+            held = table.filter(pa.array(numbers == number)).column("marks").to_pylist()
+            marks = _distinct(np.frombuffer(b"".join(held), np.uint64))
+            shingles = marks >> np.uint64(24)
+            shared = marks[1:][shingles[1:] == shingles[:-1]]
+            out = np.zeros(own_bits, np.uint8)
+            out[_map_place(shared, bits) - int(number) * own_bits] = 1
+            yield pa.record_batch({"part": [int(number)], "bits": pa.array([np.packbits(out).tobytes()], pa.binary())})
+
+
+def _map_place(marks: np.ndarray, bits: int) -> np.ndarray:
+    return (marks >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+
+
+def shared_firsts(batches: Iterator[pa.RecordBatch], similarity: float, frequent: np.ndarray, shared: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each marked shingle in the prefix of each set that has enough marked ones."""
+    for batch in batches:
+        for part, values, own, place in _ranked(batch, frequent):
+            sizes = part.column("n").to_numpy(zero_copy_only=False)
+            lengths = prefix_length(sizes, similarity)
+            near = np.flatnonzero(place < (lengths + extra_shared(sizes))[own])
+            at = _map_place(_marks(values[near]), len(shared) * 8)
+            near = near[(shared[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
+            # A similar set may be smaller, and looks at fewer more elements.
+            needed = 1 + extra_shared(np.ceil(similarity * sizes - 1e-9).astype(np.int64))
+            enough = np.bincount(own[near], minlength=len(sizes)) >= needed
+            near = near[enough[own[near]] & (place[near] < lengths[own[near]])]
+            if len(near):
+                rows = pa.array(own[near])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values[near].view(np.int64)), *(part.column(c).take(rows) for c in ("node", "component", "n"))],
+                    ["shingle", "node", "component", "n"],
+                )
+
+
 def _grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Runs of whole groups from batches that are sorted by ``key``."""
     held: list[pa.RecordBatch] = []
@@ -165,6 +265,36 @@ def _grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _pairs_of_tiles(table: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row pairs of each tile that sizes, groups and places allow, ``PAIRS`` or more at a time."""
+    share = (1 - similarity) / (1 + similarity)
+    tiles = table.column("tile").to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], tiles[1:] != tiles[:-1]]))
+    left = np.repeat(np.append(starts[1:], len(tiles)), np.diff(np.append(starts, len(tiles)))) - np.arange(len(tiles))
+    groups, n, shingles, blocks, at_home = (table.column(c).to_numpy() for c in ("component", "n", "shingle", "own", "at_home"))
+    one_block = np.minimum.reduceat(blocks, starts) == np.maximum.reduceat(blocks, starts)
+    one_block = np.repeat(one_block, np.diff(np.append(starts, len(tiles))))
+    early = table.column("early").combine_chunks().flatten().to_numpy().reshape(-1, EARLY)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    a, step = np.arange(len(tiles)), 0
+    while len(a):
+        # Each row with the one ``step`` places below, while that is in the same tile.
+        step += 1
+        a = a[left[a] > step]
+        b = a + step
+        fits = (groups[a] != groups[b]) & (at_home[a] | at_home[b]) & (one_block[a] | (blocks[a] != blocks[b]))
+        fits &= np.abs(n[a] - n[b]) <= share * (n[a] + n[b]) + 1e-9
+        x, y = a[fits], b[fits]
+        earlier = np.zeros(len(x), dtype=bool)
+        for k in range(EARLY):
+            mark = early[x, k]
+            earlier |= (mark < shingles[x]) & (early[y] == mark[:, None]).any(axis=1)
+        held.append((x[~earlier], y[~earlier]))
+        if sum(len(x) for x, _ in held) >= PAIRS or not len(a):
+            yield tuple(np.concatenate(ends) for ends in zip(*held, strict=True))
+            held = []
+
+
 def tile_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Pairs of each tile that its signatures can't rule out.
 
@@ -173,40 +303,27 @@ def tile_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator
     """
     share = (1 - similarity) / (1 + similarity)
     for table in _grouped(batches, "tile"):
-        tiles = table.column("tile").to_numpy()
-        cuts = np.concatenate([[0], np.flatnonzero(np.diff(tiles)) + 1, [len(tiles)]])
-        nodes, groups, sizes = (table.column(c).to_numpy() for c in ("node", "component", "n"))
-        shingles, blocks, at_home = (table.column(c).to_numpy() for c in ("shingle", "own", "at_home"))
-        early = table.column("early").combine_chunks().flatten().to_numpy().reshape(-1, EARLY)
+        nodes, n = table.column("node").to_numpy(), table.column("n").to_numpy()
         bits = table.column("bits").combine_chunks()
-        found: set[tuple[int, int]] = set()
-        for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
-            if stop - start < 2 or (groups[start:stop] == groups[start]).all():
-                continue
-            packed = [bits[i].as_py() for i in range(start, stop)]
-            width = min(map(len, packed)) * 8
-            marks = np.stack([folded(x, width) for x in packed])
-            n = sizes[start:stop]
-            one_block = (blocks[start:stop] == blocks[start]).all()
-            for i in range(stop - start - 1):
-                total, rest = n[i] + n[i + 1 :], slice(start + i + 1, stop)
-                differ = np.bitwise_count(marks[i + 1 :] ^ marks[i]).sum(axis=1)
+        bytes_each = pc.binary_length(bits).to_numpy(zero_copy_only=False)
+        for a, b in _pairs_of_tiles(table, similarity):
+            narrow = np.minimum(bytes_each[a], bytes_each[b])
+            for size in np.unique(narrow):
+                x, y = a[narrow == size], b[narrow == size]
+                used, place = np.unique(np.concatenate([x, y]), return_inverse=True)
+                marks = np.stack([folded(bits[i].as_py(), int(size) * 8) for i in used])
+                run = max(1, SLICE_BYTES // int(size))
+                differ = np.concatenate(
+                    [
+                        np.bitwise_count(marks[place[k : min(k + run, len(x))]] ^ marks[place[len(x) + k : len(x) + k + run]]).sum(axis=1)
+                        for k in range(0, len(x), run)
+                    ]
+                )
                 # A differing bit is an element of only one of the sets.
-                close = np.maximum(differ, np.abs(n[i] - n[i + 1 :])) <= share * total + 1e-9
-                close &= groups[rest] != groups[start + i]
-                close &= at_home[rest] | at_home[start + i]
-                if not one_block:
-                    close &= blocks[rest] != blocks[start + i]
-                others = np.flatnonzero(close) + start + i + 1
-                if len(others):
-                    lower = early[start + i][early[start + i] < shingles[start]]
-                    others = others[~np.isin(early[others], lower).any(axis=1)]
-                for j in others:
-                    a, b = int(nodes[start + i]), int(nodes[j])
-                    found.add((min(a, b), max(a, b)))
-        if found:
-            a, b = zip(*found, strict=True)
-            yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                close = differ <= share * (n[x] + n[y]) + 1e-9
+                ends = np.sort(np.stack([nodes[x[close]], nodes[y[close]]]), axis=0)
+                if close.any():
+                    yield pa.record_batch({"a": ends[0], "b": ends[1]})
 
 
 def verified(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -235,17 +352,18 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> Data
     return rows.select("a", "b", "left", "right").mapInArrow(partial(verified, similarity=similarity), "a long, b long")
 
 
-def _star_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+def _star_pairs(sets: DataFrame, similarity: float, path: str) -> DataFrame:
     """Each document with the most typical member of every group that shares a minimum hash.
 
     The most typical member agrees with most others on its minimum hashes.  In a
     group of edited copies that is the original or a text close to it, which
-    similar copies link to even where they don't link to each other.
+    similar copies link to even where they don't link to each other.  Those that
+    share a minimum are written to ``path``.
     """
     nodes = sets.select("node", "n", "minimums").distinct()
     members = nodes.select("node", "n", F.posexplode("minimums").alias("k", "low"))
     sizes = members.groupBy("k", "low").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = members.join(sizes, ["k", "low"])
+    members = _written(members.join(sizes, ["k", "low"]), path)
     typical = members.groupBy("node").agg(F.sum("size").alias("met"))
     members = members.join(typical, "node")
     heads = members.groupBy("k", "low").agg(F.max(F.struct("met", "node", "n")).alias("head"))
@@ -278,12 +396,38 @@ def _tile_rows(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return rows.select(tile.alias("tile"), "shingle", "own", "at_home", "node", "component", "n").join(bits, "node")
 
 
-def _frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    counts = docs.select("text").mapInArrow(partial(count_shared, width=width), "shingle long, n long")
+def _frequent_shingles(table: DataFrame) -> np.ndarray:
+    """The shingles that most texts have, at most ``MAX_FREQUENT``."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = np.frombuffer(b"".join(batch.column("often").to_pylist()), np.int64).reshape(-1, 2)
+            yield pa.record_batch({"shingle": both[:, 0].copy(), "n": both[:, 1].copy()})
+
+    counts = table.where("often IS NOT NULL").select("often").mapInArrow(pairs, "shingle long, n long")
     top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT)
     return np.sort(np.array([r[0] for r in top.select("shingle").collect()], np.int64).astype(np.uint64))
 
 
+def _power_above(value: float) -> int:
+    return 1 << max(0, math.ceil(math.log2(max(1, value))))
+
+
+def _shared_map(sets: DataFrame, similarity: float, frequent: np.ndarray) -> np.ndarray:
+    """The bit map of first shingles that several groups have, packed; its size has a fixed bound."""
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    bits = min(MAX_MAP_BITS, max(1 << 16, _power_above(MAP_BITS * total)))
+    parts = min(bits >> 10, max(16, _power_above(total / PART_SHINGLES)))
+    marks = sets.select("n", "component", "shingles").mapInArrow(
+        partial(first_marks, similarity=similarity, frequent=frequent, parts=parts), "part long, marks binary"
+    )
+    marks = marks.repartition("part").sortWithinPartitions("part")
+    out = np.zeros((parts, bits // parts // 8), np.uint8)
+    for part, packed in marks.mapInArrow(partial(map_parts, parts=parts, bits=bits), "part long, bits binary").collect():
+        out[part] = np.frombuffer(packed, np.uint8)
+    return out.reshape(-1)
+
+
 def _with_component(sets: DataFrame, groups: DataFrame) -> DataFrame:
     known = sets.join(bounded_broadcast(groups, BROADCAST_ROWS), "node", "left")
     return known.withColumn("component", F.coalesce("component", "node"))
@@ -302,19 +446,17 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, similar
     spark: SparkSession = docs.sparkSession
     work = new_work_dir(spark, "similar")
     docs = docs.select(F.col(key).cast("long").alias("row_key"), "text")
-    build = partial(build_sets, width=width, frequent=_frequent_shingles(docs, width))
-    table = _written(docs.mapInArrow(build, _SET_TYPE), f"{work}/sets")
+    table = _written(docs.mapInArrow(partial(build_sets, width=width), _SET_TYPE), f"{work}/sets")
+    frequent = _frequent_shingles(table)
     sets = table.where("n > 0")
 
-    stars = _written(_star_pairs(sets, similarity), f"{work}/stars")
+    stars = _written(_star_pairs(sets, similarity, f"{work}/members"), f"{work}/stars")
     near = _written(_similar_pairs(stars, sets, similarity), f"{work}/near")
     groups = connected_components(near)
 
-    firsts = _with_component(sets, groups).select("node", "component", "n", "shingles")
-    firsts = firsts.mapInArrow(partial(first_shingles, similarity=similarity), "shingle long, node long, component long, n long")
-    open_ones = firsts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ones = _written(open_ones.where("low < high").select("shingle"), f"{work}/open")
-    rows = firsts.join(bounded_broadcast(open_ones, BROADCAST_ROWS), "shingle").distinct()
+    known = _with_component(sets, groups).select("node", "component", "n", "shingles")
+    firsts = partial(shared_firsts, similarity=similarity, frequent=frequent, shared=_shared_map(known, similarity, frequent))
+    rows = known.mapInArrow(firsts, "shingle long, node long, component long, n long").distinct()
     rows = _written(rows, f"{work}/rows")
     tiles = _tile_rows(rows, sets, similarity).repartition("tile").sortWithinPartitions("tile")
     pairs = tiles.mapInArrow(partial(tile_pairs, similarity=similarity), "a long, b long").distinct()
