@@ -49,7 +49,7 @@ def _sorted(rows):
     return sorted(map(tuple, rows), key=str)
 
 
-def test_similar_groups_equal_all_pairs(docs, rows, empty):
+def _groups_by_all_pairs(rows):
     sets = []
     for _, text, *_ in rows:
         w = WORD.findall((text or "").lower())
@@ -61,11 +61,27 @@ def test_similar_groups_equal_all_pairs(docs, rows, empty):
             if both and 100 * both >= 75 * len(sets[a] | sets[b]):
                 group = [group[a] if g == group[b] else g for g in group]
     least = lambda g: min((r[0] for r, h in zip(rows, group, strict=True) if h == g and r[0] is not None), default=None)
-    want = [(r[0], len(s), least(g)) for r, s, g in zip(rows, sets, group, strict=True)]
-    assert _sorted(similar.similar_groups(docs).collect()) == _sorted(want)
+    return _sorted((r[0], len(s), least(g)) for r, s, g in zip(rows, sets, group, strict=True))
+
+
+def test_similar_groups_equal_all_pairs(docs, rows, empty):
+    assert _sorted(similar.similar_groups(docs).collect()) == _groups_by_all_pairs(rows)
     assert similar.similar_groups(empty).count() == 0
 
 
+def test_similar_groups_near_the_limit(spark):
+    """Made-up texts that overlap by just enough, or just too little, to link."""
+    texts = []
+    for n in (*range(8, 60, 3), 100, 250, 600):
+        words = [f"w{n}x{i}" for i in range(2 * n)]
+        limit = (n - 4) // 7
+        starts = (0, limit, 2 * limit + 1, 3 * limit + 1)
+        texts += [" ".join(words[at : at + n]) for at in starts]
+    rows = list(enumerate(texts))
+    found = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert _sorted(found.collect()) == _groups_by_all_pairs(rows)
+
+
 def test_shards_are_near_equal_and_gapless(docs, rows, empty):
     placed = shards.balanced_shards(docs, 4).collect()
     assert _sorted((r.doc_id, r.text) for r in placed) == _sorted((r[0], r[1]) for r in rows)
