@@ -1,7 +1,7 @@
 """Exact Jaccard join of documents on word shingles, and its connected groups.
 
 Two documents link when their shingle sets have a Jaccard similarity of at
-least ``similarity``.  The join is exact:
+least ``similarity``.  The join is exact but for hash collisions:
 
 1. Each text becomes a sorted array of 48-bit shingle hashes and a bitmap
    signature.
@@ -189,7 +189,7 @@ def _marks(values: np.ndarray) -> np.ndarray:
 def first_marks(batches: Iterator[pa.RecordBatch], similarity: float, frequent: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """The first shingles of all sets by part of the map: 40 bits of the shingle, 24 of its group.
 
-    The group's bits also depend on the shingle, so two groups never look alike in all they share.
+    Two groups look alike in one shingle with a chance of 2**-24, independently for each shingle.
     """
     shift = np.uint64(64 - parts.bit_length() + 1)
     for batch in batches:
