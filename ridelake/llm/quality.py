@@ -1,17 +1,17 @@
-"""Quality rules whose cutoffs bound how many good texts they reject.
+"""Quality rules with a cutoff that bounds how many good texts it rejects.
 
 Each text gets counts of words, symbols, repeated lines and repeated passages.
-Fixed rules reject fragments and texts that mostly repeat themselves.  Further
-rules compare ratios of these counts with cutoffs that differ by stratum, such
-as the language.  A cutoff is used only if labelled texts show, by an exact
-binomial bound corrected for all cutoffs tried, that it rejects at most a small
-share of the good ones.
+Fixed rules reject fragments and texts that mostly repeat themselves.  A further
+rule compares one badness score with a cutoff that differs by stratum, such as
+the language.  A cutoff is used only if labelled texts show, by an exact binomial
+bound corrected for the strata tested, that it rejects at most a small share of
+the good ones.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,25 +24,29 @@ PASSAGE_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# Share of good texts that all rules of a stratum together may reject, and the chance to exceed it anywhere.
+# Share of good texts that a cutoff may reject on top of the fixed rules, and the chance to exceed it anywhere.
 RISK = 0.01
 FAILURE = 0.05
-# Cutoffs tried for each rule: half powers of two.
-CUTOFFS = tuple(2.0 ** (k / 2) for k in range(-12, 9))
+# Cutoffs of the badness from loosest to tightest: half powers of two.
+CUTOFFS = tuple(2.0 ** (k / 2) for k in range(8, -13, -1))
 
 
-def _signals() -> dict[str, Column]:
-    """Ratios of the counts; higher is worse, and null or NaN never is."""
+def _badness() -> Column:
+    """The worst ratio of the counts, each in units of a level that prose seldom passes."""
     words = F.greatest("n_words", F.lit(1))
     length = F.col("word_chars") / words
-    return {
-        "symbols": F.col("n_symbols") / words,
-        "shouts": F.col("n_shouts") / words,
-        "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-        "repeated_words": F.col("n_repeat_words") / words,
-        "long_words": length / 8,
-        "short_words": 2 / F.greatest(length, F.lit(0.1)),
-    }
+    return F.greatest(
+        F.col("n_symbols") / words / 0.1,
+        F.col("n_shouts") / words / 0.1,
+        F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)) / 0.3,
+        F.col("n_repeat_words") / words / 0.12,
+        length / 10,
+        3 / F.greatest(length, F.lit(0.1)),
+    )
+
+
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -94,27 +98,43 @@ def chance_at_most(k: int, n: int, p: float) -> float:
     return min(1.0, math.fsum(map(math.exp, logs)))
 
 
-def safe_cutoffs(counts: DataFrame, labels: DataFrame, key: str, stratum: str) -> dict[str, dict[str, float]]:
-    """For each signal and stratum the lowest cutoff proven to reject few good texts.
+def proven_cutoffs(rejected: Sequence[int], n: int, failure: float) -> list[float]:
+    """The cutoffs, loosest first, up to the first that isn't proven to reject at most ``RISK``.
+
+    ``rejected`` has how many of ``n`` good texts each of ``CUTOFFS`` rejects.  As the
+    order is fixed and the first failure ends it, trying many needs no correction.
+    """
+    passed = []
+    for cutoff, k in zip(CUTOFFS, rejected, strict=True):
+        if k > RISK * n or chance_at_most(k, n, RISK) > failure:
+            break
+        passed.append(cutoff)
+    return passed
+
+
+def safe_cutoffs(counts: DataFrame, labels: DataFrame, key: str, stratum: str) -> dict[str, float]:
+    """For each stratum the tightest cutoff proven to reject few good texts.
 
-    A cutoff passes if, were the true share of rejected good texts above its part
-    of ``RISK``, so few rejections would be less likely than ``FAILURE`` divided by
-    all cutoffs tried.  Strata with too few labels get none.
+    A stratum with too few labels for a proof of its own takes the tightest cutoff
+    that is proven for all texts together and that rejects no more than ``RISK`` of
+    its own good texts.  One without good labels gets none.
     """
     good = labels.groupBy(key).agg(F.min("quality").alias("quality")).where("quality = 1").select(key)
-    signals = _signals()
-    over = [F.count_if(signal > c).alias(f"{name}_{k}") for name, signal in signals.items() for k, c in enumerate(CUTOFFS)]
+    over = F.array(*[F.count_if(~_base_failed() & (_badness() > c)) for c in CUTOFFS])
     # One row per stratum with a fixed number of counts.
-    rows = counts.join(good, key, "left_semi").groupBy(F.coalesce(stratum, F.lit("")).alias("s")).agg(F.count(F.lit(1)).alias("n"), *over).collect()
-    risk, failure = RISK / len(signals), FAILURE / max(1, len(rows) * len(signals) * len(CUTOFFS))
-    found: dict[str, dict[str, float]] = defaultdict(dict)
-    for row in rows:
-        for name in signals:
-            for k, cutoff in enumerate(CUTOFFS):
-                rejected = row[f"{name}_{k}"]
-                if rejected <= risk * row["n"] and chance_at_most(rejected, row["n"], risk) <= failure:
-                    found[name][row["s"]] = cutoff
-                    break
+    strata = counts.join(good, key, "left_semi").groupBy(F.coalesce(stratum, F.lit("")).alias("s"))
+    rows = strata.agg(F.count(F.lit(1)).alias("n"), over.alias("over")).orderBy(F.desc("n"), "s").collect()
+    # Tested are all texts together and the largest strata, as many as can pass; their number depends on the sizes alone.
+    own = next((k for k, row in enumerate(rows) if chance_at_most(0, row["n"], RISK) > FAILURE / (k + 2)), len(rows))
+    failure = FAILURE / (own + 1)
+    together = [sum(column) for column in zip(*[row["over"] for row in rows], strict=True)] or [0] * len(CUTOFFS)
+    common = proven_cutoffs(together, sum(row["n"] for row in rows), failure)
+    found = {}
+    for k, row in enumerate(rows):
+        passed = proven_cutoffs(row["over"], row["n"], failure) if k < own else []
+        passed = passed or [c for c, rejected in zip(common, row["over"], strict=False) if rejected <= RISK * row["n"]]
+        if passed:
+            found[row["s"]] = passed[-1]
     return found
 
 
@@ -130,13 +150,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", strat
     text_counts(docs.select(key, stratum, "text", *carried)).write.parquet(work)
     counts = docs.sparkSession.read.parquet(work)
     cutoffs = safe_cutoffs(counts, labels, key, stratum)
-    signals = _signals()
-    table = [(s, *[cutoffs[n].get(s) for n in signals]) for s in sorted({s for by in cutoffs.values() for s in by})]
-    limits = docs.sparkSession.createDataFrame(table, "s string, " + ", ".join(f"limit_{n} double" for n in signals))
+    limits = docs.sparkSession.createDataFrame(sorted(cutoffs.items()), "s string, cutoff double")
     rows = counts.withColumn("s", F.coalesce(stratum, F.lit(""))).join(bounded_broadcast(limits), "s", "left")
-    beyond = F.lit(False)
-    for name, signal in signals.items():
-        beyond = beyond | F.coalesce(signal > F.col(f"limit_{name}"), F.lit(False))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    failed, beyond = _base_failed(), F.coalesce(_badness() > F.col("cutoff"), F.lit(False))
     counted = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return rows.select(key, *counted, failed.alias("base_failed"), (~failed & ~beyond).alias("kept"), *carried)

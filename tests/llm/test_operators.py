@@ -123,6 +123,36 @@ def test_quality_counts_and_cutoffs(spark, docs, empty):
     assert quality.chance_at_most(10, 10, 0.3) == pytest.approx(1)
 
 
+def test_quality_cutoffs_reject_junk_that_passes_the_fixed_rules(spark):
+    """Made-up texts: plain words, the same with symbols between them, and a language of very long words."""
+    pick = random.Random(7)
+    words = lambda n: ["".join(pick.choice("adeilnorst") for _ in range(pick.randint(3, 8))) for _ in range(n)]
+    good = [(" ".join(words(30)), lang, 1) for lang, n in (("en", 600), ("es", 30)) for _ in range(n)]
+    long = [(" ".join("".join(words(6)) for _ in range(30)), "th", 1) for _ in range(3)]
+    junk = [(" ## ".join(words(30)), lang, quality) for lang in ("en", "es") for quality in (0, None)]
+    rows = [(i, *row) for i, row in enumerate(good + long + junk)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+
+    def verdicts(docs):
+        judged = quality.judge_quality(docs, docs.select("doc_id", "quality")).collect()
+        assert not any(r.base_failed for r in judged)
+        return {r.doc_id for r in judged if not r.kept}
+
+    bad = {i for i, text, *_ in rows if "#" in text}
+    assert verdicts(labelled) == bad
+    # A small table: too few labels in each language, enough in all together.
+    assert verdicts(labelled.where("doc_id >= 300")) == bad
+    # Too few labels for any proof.
+    assert verdicts(labelled.where("doc_id >= 400")) == set()
+
+
+def test_quality_cutoffs_stop_at_the_first_unproven():
+    none = [0] * len(quality.CUTOFFS)
+    assert quality.proven_cutoffs(none, 298, 0.05) == []
+    assert quality.proven_cutoffs(none, 299, 0.05) == list(quality.CUTOFFS)
+    assert quality.proven_cutoffs([0, 0, 9, *none[3:]], 500, 0.05) == list(quality.CUTOFFS[:2])
+
+
 def test_benchmark_passages_survive_substitutions(spark, docs, rows, empty):
     words = rows[5][1].split()[:20]
     edited = [*words[:9], "other", *words[10:]]
