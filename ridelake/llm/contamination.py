@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from ridelake.operators.joins import bounded_broadcast
 from ridelake.session import new_work_dir
 
-SEEDS = ("11101101", "11011011")
 # Words of the stretch that is compared, and the share of them that must agree.
 STRETCH = 13
 AGREE = 0.75
+# Wherever the words that differ lie in a stretch that agrees, some seed fits between them.
+SEEDS = ("111011", "1101000011", "1110000011")
+# The same for items shorter than a stretch; texts under the least number of words match nothing.
+SHORT_SEEDS = ("11101", "100111", "11000011")
+LEAST_WORDS = 8
 BROADCAST_ROWS = 2_000_000
 
 
@@ -36,19 +40,19 @@ def _bound(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode_outer(F.array(value)).alias(name))
 
 
-def _seed_hashes(words: str) -> Column:
-    """The hashes of all seeds at each position, as structs of position and hash."""
-    span = len(SEEDS[0])
+def _seed_hashes(words: str, seeds: tuple[str, ...]) -> Column:
+    """The hashes of all seeds at each position, as structs of position and hashes; null where a seed passes the end."""
 
     def at(i: Column, seed: str) -> Column:
-        return F.xxhash64(F.lit(seed), *[F.get(words, i + k) for k, bit in enumerate(seed) if bit == "1"])
+        value = F.xxhash64(F.lit(seed), *[F.get(words, i + k) for k, bit in enumerate(seed) if bit == "1"])
+        return F.when(i + len(seed) <= F.size(words), value)
 
-    places = F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span))
-    return F.transform(places, lambda i: F.struct(i.alias("at"), F.array(*[at(i, s) for s in SEEDS]).alias("hashes")))
+    places = F.when(F.size(words) >= LEAST_WORDS, F.sequence(F.lit(0), F.size(words) - min(map(len, seeds))))
+    return F.transform(places, lambda i: F.struct(i.alias("at"), F.array(*[at(i, s) for s in seeds]).alias("hashes")))
 
 
-def _seeds(rows: DataFrame, key: str) -> DataFrame:
-    places = rows.select(key, F.explode_outer(_seed_hashes("words")).alias("p"))
+def _seeds(rows: DataFrame, key: str, seeds: tuple[str, ...]) -> DataFrame:
+    places = rows.select(key, F.explode_outer(_seed_hashes("words", seeds)).alias("p"))
     return places.select(key, "p.at", F.explode_outer("p.hashes").alias("hash"))
 
 
@@ -65,8 +69,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     # Rows are named by content, which is the same in every scan.
     docs = docs.select(F.col(key).alias("doc"), F.xxhash64(key, "text").alias("row"), "text")
     items = benchmark.select(F.col(item).alias("item"), _words().alias("item_words")).distinct()
-    wanted = _seeds(items.select("item", F.col("item_words").alias("words")), "item").withColumnRenamed("at", "item_at").distinct()
-    hits = _seeds(_bound(docs, "words", _words()).select("row", "words"), "row").join(bounded_broadcast(wanted, BROADCAST_ROWS), "hash")
+    whole = items.select("item", F.col("item_words").alias("words"))
+    short = whole.where(F.size("words").between(LEAST_WORDS, STRETCH - 1))
+    wanted, seeds = _seeds(whole.where(F.size("words") >= STRETCH), "item", SEEDS), SEEDS
+    if not short.isEmpty():
+        wanted, seeds = wanted.unionByName(_seeds(short, "item", SHORT_SEEDS)), SEEDS + SHORT_SEEDS
+    wanted = wanted.withColumnRenamed("at", "item_at").distinct()
+    hits = _seeds(_bound(docs, "words", _words()).select("row", "words"), "row", seeds).join(bounded_broadcast(wanted, BROADCAST_ROWS), "hash")
     hits.select("row", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().write.parquet(f"{work}/hits")
 
     found = spark.read.parquet(f"{work}/hits").join(bounded_broadcast(items, 100_000), "item")

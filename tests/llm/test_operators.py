@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
@@ -162,6 +164,34 @@ def test_benchmark_passages_survive_substitutions(spark, docs, rows, empty):
     assert contamination.benchmark_overlaps(empty, items).count() == 0
 
 
+@pytest.mark.parametrize("size", range(8, 21))
+def test_seeds_fit_every_accepted_substitution(size):
+    stretch = min(size, contamination.STRETCH)
+    seeds = contamination.SEEDS if size >= contamination.STRETCH else contamination.SHORT_SEEDS
+    places = [{i + k for k, bit in enumerate(seed) if bit == "1"} for seed in seeds for i in range(size - len(seed) + 1)]
+    most = stretch - math.ceil(contamination.AGREE * stretch)
+    for start in range(size - stretch + 1):
+        outside = set(range(size)) - set(range(start, start + stretch))
+        for changed in itertools.combinations(range(start, start + stretch), most):
+            assert any(place.isdisjoint(outside.union(changed)) for place in places)
+
+
+def test_benchmark_passages_with_any_accepted_substitution_are_found(spark):
+    """Made-up items of 8 and 15 words; each text replaces two or three words of one."""
+    texts, items = [], []
+    for item, (size, changes) in enumerate([(8, 2), (15, 3)]):
+        words = [f"w{item}x{i}" for i in range(size)]
+        items.append((item, " ".join(words)))
+        for changed in itertools.combinations(range(size), changes):
+            texts.append((len(texts), " ".join("other" if i in changed else w for i, w in enumerate(words))))
+    fourth = [f"w{i}" for i in range(40)]
+    items.append((2, " ".join(fourth)))
+    texts.append((len(texts), " ".join("other" if i % 4 == 3 else w for i, w in enumerate(fourth))))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.benchmark_overlaps(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert sorted(r.doc_id for r in found) == list(range(28 + 455 + 1))
+
+
 def test_private_data_spans(docs, rows, empty):
     field = private_data.fit(private_data.loose_examples(2), passes=4)
     got = {r.doc_id: r for r in private_data.find_private_data(docs, field).collect()}
