@@ -1,9 +1,11 @@
 """Web pages as WARC archives, read back as a table of payload chunks.
 
 Writing gives gzip-compressed WARC 1.1 files, one member per record.  A page
-whose payload another page already stores becomes a revisit record.  Reading
-streams each file and cuts payloads into rows of a record id and chunk number
-with a digest over everything so far, so no task ever holds a whole payload.
+whose payload another page already stores becomes a revisit record.  Payloads
+are digested and compressed piece by piece from the memory of their row, without
+another copy.  Reading streams each file and cuts payloads into rows of a record
+id and chunk number with a digest over everything so far, so no reading task ever
+holds a whole payload.
 """
 
 from __future__ import annotations
@@ -40,8 +42,12 @@ def base32_digest(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def record(page_id, url: str | None, payload: bytes, refers_to, is_revisit: bool) -> bytes:
-    """One WARC record of an HTTP response; a revisit keeps the HTTP headers only."""
+def record(page_id, url: str | None, payload: memoryview, refers_to, is_revisit: bool) -> Iterator[bytes | memoryview]:
+    """The pieces of one WARC record of an HTTP response; a revisit keeps the HTTP headers only."""
+    pieces = [payload[at : at + CHUNK_BYTES] for at in range(0, len(payload), CHUNK_BYTES)]
+    digest = hashlib.sha1()
+    for piece in pieces:
+        digest.update(piece)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     name = lambda key: "<urn:page:>" if key is None else f"<urn:page:{key}>"
     headers = {
@@ -49,14 +55,17 @@ def record(page_id, url: str | None, payload: bytes, refers_to, is_revisit: bool
         "WARC-Record-ID": name(page_id),
         "WARC-Date": CRAWL_DATE,
         "WARC-Target-URI": quote(url or "about:blank", safe=_URL_CHARS),
-        "WARC-Payload-Digest": "sha1:" + base32_digest(hashlib.sha1(payload).digest()),
+        "WARC-Payload-Digest": "sha1:" + base32_digest(digest.digest()),
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": len(http) + (0 if is_revisit else len(payload)),
     }
     if is_revisit:
         headers |= {"WARC-Refers-To": name(refers_to), "WARC-Profile": REVISIT_PROFILE}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()) + "\r\n"
-    return head.encode() + http + (b"" if is_revisit else payload) + b"\r\n\r\n"
+    yield head.encode() + http
+    if not is_revisit:
+        yield from pieces
+    yield b"\r\n\r\n"
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -78,9 +87,11 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
             if sink is None:
                 name, records = f"pages-{uuid.uuid4().hex}.warc.gz", 0
                 sink = system.open_output_stream(f"{base}/{name}", compression=None)
-            page_id, url, html, first, is_revisit = (batch.column(k)[i].as_py() for k in range(5))
+            page_id, url, first, is_revisit = (batch.column(k)[i].as_py() for k in (0, 1, 3, 4))
+            html = batch.column(2)[i].as_buffer()
             member = zlib.compressobj(3, zlib.DEFLATED, 31)
-            sink.write(member.compress(record(page_id, url, (html or "").encode(), first, is_revisit)))
+            for piece in record(page_id, url, memoryview(html or b""), first, is_revisit):
+                sink.write(member.compress(piece))
             sink.write(member.flush())
             records += 1
             if sink.tell() >= ARCHIVE_BYTES:

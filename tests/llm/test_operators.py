@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import itertools
 import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,6 +222,20 @@ def test_archives_round_trip(spark, scratch):
     assert b"".join(r.data for r in sorted(chunks, key=lambda r: r.chunk) if r.record_id == "1").decode() == "é" * 50
 
 
+def test_archive_writer_makes_no_copy_of_a_long_page(scratch):
+    size = 48 << 20
+    kinds = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "refers_to": pa.int64(), "is_revisit": pa.bool_()}
+    page = pa.RecordBatch.from_pylist([dict(zip(kinds, (1, None, "é" * (size // 2), None, False), strict=True))], pa.schema(kinds))
+    tracemalloc.start()
+    (written,) = archives._write(iter([page]), scratch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < size / 4
+    with gzip.open(os.path.join(scratch, written.column("archive")[0].as_py())) as stream:
+        *_, last = archives.read_records(stream, 1 << 20)
+    assert last[5:] == (size, archives.base32_digest(hashlib.sha1("é".encode() * (size // 2)).digest()), True)
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, empty):
     # Made-up texts in which each word decides the next.
     pick = random.Random(2)
