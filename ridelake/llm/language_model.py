@@ -136,15 +136,16 @@ def predict(net: Network, states: np.ndarray, words: np.ndarray, slopes: Network
     return out if slopes is None else (out, pull)
 
 
-def train(net: Network, tokens: np.ndarray, totals: Network, rate: float = 0.05) -> float:
+def train(net: Network, tokens: np.ndarray, totals: Network, rate: float = 0.05, last: int = 1) -> float:
     """One pass of truncated backpropagation over a stream of word numbers; word 1 ends a text.
 
     The stream is cut into lanes read side by side.  The state is carried from
-    window to window and cleared after the end of a text.  Returns the summed log
-    probability.
+    window to window and cleared after the end of a text.  What doesn't fill all
+    lanes is read in fewer.  ``last`` is the word before the stream.  Returns the
+    summed log probability.
     """
     lanes = min(LANES, max(1, len(tokens) // WINDOW))
-    stream = np.concatenate([[1], tokens])[: len(tokens) // lanes * lanes + 1]
+    stream = np.concatenate([[last], tokens])[: len(tokens) // lanes * lanes + 1]
     length = (len(stream) - 1) // lanes
     before, after = stream[:-1].reshape(lanes, length), stream[1:].reshape(lanes, length)
     state, total = np.zeros((lanes, STATE), np.float32), 0.0
@@ -172,6 +173,8 @@ def train(net: Network, tokens: np.ndarray, totals: Network, rate: float = 0.05)
             slope /= lanes
             sums += slope**2
             weight += rate * slope / np.sqrt(sums)
+    if lanes * length < len(tokens):
+        total += train(net, tokens[lanes * length :], totals, rate, int(stream[-1]))
     return total
 
 
@@ -224,11 +227,19 @@ def _learn(batches: Iterator[pa.RecordBatch], net: Network, vocabulary: Vocabula
     """Train a copy of the network on a partition; gives its weights times the tokens seen."""
     net, seen = net.filled(net.flat()), 0
     totals = net.filled(np.full(len(net.flat()), 1e-4))
+    rest, last = np.zeros(0, np.int64), 1
     for batch in batches:
         for rows in text_slices(batch):
             tokens = vocabulary.number(tokens_of(rows)[0])
-            train(net, tokens, totals)
             seen += len(tokens)
+            # Tokens that don't fill all lanes wait for the next slice.
+            tokens = np.concatenate([rest, tokens])
+            full = len(tokens) // LANES * LANES if len(tokens) >= LANES * WINDOW else 0
+            if full:
+                train(net, tokens[:full], totals, last=last)
+                last = int(tokens[full - 1])
+            rest = tokens[full:]
+    train(net, rest, totals, last=last)
     if seen:
         yield pa.record_batch({"k": np.arange(len(net.flat())), "total": net.flat().astype(float) * seen, "seen": np.full(len(net.flat()), seen)})
 

@@ -260,6 +260,16 @@ def _expected_ids(rows, path):
     return [np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for r in rows]
 
 
+@pytest.mark.parametrize("size", [0, 1, 15, 300, 4351, 5000])
+def test_training_reads_every_token(size):
+    net = language_model.initial_network(np.array([5.0, 3.0, 1.0]), 2.0)
+    tokens = np.random.default_rng(3).integers(0, 4, size)
+    totals = net.filled(np.ones(len(net.flat())))
+    # The new network's predictions don't depend on its state, and at rate 0 it stays as it is.
+    expected = language_model.predict(net, np.zeros((size, language_model.STATE), np.float32), tokens).sum() if size else 0
+    assert language_model.train(net, tokens, totals, rate=0) == pytest.approx(expected, rel=1e-4)
+
+
 def test_packing_keeps_every_token(docs, rows, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(docs, path, capacity=512).collect()
