@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import archives, contamination, language_model, packing, private_data, quality, secrets, shards, similar, token_files
+from ridelake.llm import archives, centroids, contamination, language_model, packing, private_data, quality, secrets, shards, similar, token_files, top_products
 from ridelake.session import new_work_dir
 from ridelake.sources.tables import table_path
 
@@ -89,3 +89,23 @@ def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> Dat
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, similarity 0.75 or more."""
     return similar.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def most_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product, for every fiftieth one."""
+    return top_products.top_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of 16, with its distance and the clusters' total distances."""
+    labelled, final = centroids.cluster_vectors(_table(spark, data_dir, "embeddings"))
+    folder = new_work_dir(spark, "embedding_clusters")
+    labelled.write.parquet(f"{folder}/labelled")
+    labelled = spark.read.parquet(f"{folder}/labelled")
+    totals = {row["cluster"]: row["total"] for row in labelled.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    inertia = sum(totals.values())
+    rows = [(cluster, total, inertia, centroids.centroid_digest(final[cluster])) for cluster, total in totals.items()]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return labelled.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

@@ -67,19 +67,23 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of each row's first word."""
-    solid = ~SPACE[data]
-    first, last = solid.copy(), solid.copy()
-    inner = offsets[(offsets > 0) & (offsets < len(data))]
-    first[1:] &= ~solid[:-1]
-    first[inner] = solid[inner]
-    last[:-1] &= ~solid[1:]
-    last[inner - 1] = solid[inner - 1]
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of marked bytes, cut where a row starts, and the index of each row's first run."""
+    first, last = inside.copy(), inside.copy()
+    inner = offsets[(offsets > 0) & (offsets < len(inside))]
+    first[1:] &= ~inside[:-1]
+    first[inner] = inside[inner]
+    last[:-1] &= ~inside[1:]
+    last[inner - 1] = inside[inner - 1]
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of each row's first word."""
+    return runs(~SPACE[data], offsets)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word."""
     up, down = _powers(len(data) + 1)
