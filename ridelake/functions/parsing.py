@@ -14,6 +14,9 @@ from ridelake.columns import MESSAGE_FIELDS
 
 # Declared schema of a trip message: the eight fields, all text.
 MESSAGE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS])
+# What follows a message in the text that is read: its checksum under this name.
+_AFTER = "after"
+_READ_SCHEMA = T.ArrayType(T.StructType([*MESSAGE_SCHEMA.fields, T.StructField(_AFTER, T.StringType())]))
 
 # Decimal text with optional sign and exponent, or the special float words
 # Spark reads (NaN, Inf, Infinity), surrounded by optional white space.
@@ -24,7 +27,7 @@ _INT_TEXT = r"^\s*([+-]?\d+)\s*$"
 _INT_WITH_FRACTION_TEXT = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 
 # A date, or a date and time with an optional fraction.
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 
@@ -48,13 +51,16 @@ def parse_payload(text: Column) -> Column:
     """Parse message text into a struct of the eight text fields, or NULL.
 
     Keys match case-sensitively, other keys are ignored, JSON null gives
-    NULL and an empty string stays empty.  The text is read as the only element
-    of an array, because the reader ignores what follows a single object.
+    NULL and an empty string stays empty.  The reader ignores what follows a
+    complete value, so the text is read as the first of two elements: only if the
+    second one is the text's own checksum was the text one object and no more.
     """
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("\n]")), T.ArrayType(MESSAGE_SCHEMA), options)
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    checksum = F.crc32(text.cast("binary")).cast("string")
+    followed = F.concat(F.lit("["), text, F.lit(f'\n,{{"{_AFTER}":"'), checksum, F.lit('"}]'))
+    elements = F.from_json(followed, _READ_SCHEMA, options)
     # The filter names the parse once, so that it runs once.
-    whole = F.filter(F.array(elements), lambda found: F.size(found) == 1)
+    whole = F.filter(F.array(elements), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))[_AFTER] == checksum))
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 

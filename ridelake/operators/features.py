@@ -50,13 +50,15 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 
 
-def tip_training_rows(stored: DataFrame) -> DataFrame:
+def tip_training_rows(stored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Stored trips with positive fare, distance and duration (NULL drops),
-    with pickup hour, Sunday-0 weekday, tip label and pickup borough."""
+    with pickup hour, Sunday-0 weekday, tip label and pickup borough, after
+    the ``keep`` columns."""
     rows = stored.where(
         (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0) & (F.col("trip_duration_minutes") > 0)
     )
     return rows.select(
+        *keep,
         "fare_amount",
         "trip_distance",
         "trip_duration_minutes",

@@ -57,9 +57,9 @@ def flag_validity(typed: DataFrame) -> DataFrame:
     return typed.withColumn(VALID, validity_verdict())
 
 
-def flagged_trips(messages: DataFrame) -> DataFrame:
+def flagged_trips(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
     """Decode, type and flag every message (the common prefix of all branches)."""
-    return flag_validity(type_trips(decode_messages(messages)))
+    return flag_validity(type_trips(decode_messages(messages, keep)))
 
 
 def valid_branch(flagged: DataFrame) -> DataFrame:

@@ -78,13 +78,13 @@ def publish_trip_messages(
     spark: SparkSession, data_dir: str, n: int | None = None, target: str | None = None
 ) -> DataFrame:
     """One keyless JSON message per trip row, every value a string; the
-    messages are written to message files (or a topic) before returning."""
+    messages are written to message files and read back."""
     indexed = with_row_index(spark, table_path(data_dir, "trip_records"), first=n)
     cols = [ROW_INDEX, *TRIP_RECORD_COLUMNS]
     messages = encode_json(indexed, cols, keep=(ROW_INDEX,))
     target = target or new_work_dir(spark, "trip_messages_out")
     publish_messages(messages, target, TRIP_TOPIC)
-    return messages
+    return spark.read.parquet(target).select(ROW_INDEX, F.col("value").cast("string").alias("value"))
 
 
 def export_trips_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -172,17 +172,27 @@ def valid_file_trips(trips: DataFrame) -> DataFrame:
     return typed.where(validity_verdict())
 
 
+def load_name(trips: DataFrame, path: str) -> str:
+    """A name for the table at ``path`` that is the same however the path is spelled."""
+    files = trips.inputFiles()
+    table = path.rstrip("/").rsplit("/", 1)[-1]
+    # Spark reports files by their full location; the table's own folder or file is the part up to its name.
+    location = min(files).rsplit(f"/{table}", 1)[0] if files else path
+    return hashlib.sha256(f"{location}/{table}".encode()).hexdigest()[:16]
+
+
 def backfill_trips_from_file(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append the monthly file's valid, enriched trips to a trips table.
 
-    The table is partitioned by load, named after the file's full path.  A run
+    The table is partitioned by load, named after the file's full location.  A run
     replaces only its own load, so a rerun adds no copies and files of other
     folders stay.  Returns the rows the table holds for this load.
     """
     table = table or new_work_dir(spark, "trips_backfill")
     path = table_path(data_dir, "trip_records")
-    load_id = hashlib.sha256(path.encode()).hexdigest()[:16]
-    trips = valid_file_trips(read_trip_file(spark, path))
+    trip_file = read_trip_file(spark, path)
+    load_id = load_name(trip_file, path)
+    trips = valid_file_trips(trip_file)
     lookup = zone_lookup(read_parquet(spark, table_path(data_dir, "taxi_zones")))
     enriched = add_zones(trips, lookup, F.col("pulocationid"), F.col("dolocationid"))
     rows = enriched.select(*BACKFILL_COLUMNS, F.lit(load_id).alias("load_id"))

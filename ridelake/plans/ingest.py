@@ -12,20 +12,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.columns import MESSAGE_KEY
+from ridelake.columns import MESSAGE_KEY, STORED_TRIP_COLUMNS
 from ridelake.functions.validity import VALID
 from ridelake.operators import ingest as ops
-from ridelake.session import new_work_dir
+from ridelake.operators.joins import bounded_broadcast
+from ridelake.operators.zones import first_listings
+from ridelake.plans.models import fit_tip_run, load_tip_model
+from ridelake.session import new_work_dir, stateful_session
 from ridelake.sources.messages import subscribe
-from ridelake.sources.tables import read_trip_messages, read_zone_lookup, table_path
+from ridelake.sources.tables import read_parquet, read_trip_messages, read_zone_lookup, table_path
+from ridelake.streaming import metrics, unique
 from ridelake.streaming.ingest import (
     STREAM_REJECTED_COLUMNS,
     STREAM_TRIP_COLUMNS,
     IngestTables,
+    parquet_table,
+    prepared_lookup,
     read_parquet_table,
     run_until_caught_up,
     verdict_counts_by_batch,
 )
+from ridelake.streaming.predictions import PREDICTION_COLUMNS, TipPredictor
+from ridelake.streaming.tables import append_to_table, run_once, write_batches
 
 TYPED_COLUMNS = (
     *MESSAGE_KEY,
@@ -138,3 +146,42 @@ def stream_verdict_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFr
     messages per micro-batch: the stream's data-quality log."""
     tables = _run_stream(spark, data_dir, "stream_verdict_counts_by_batch")
     return verdict_counts_by_batch(spark, tables)
+
+
+def _subscribed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscribe(spark, table_path(data_dir, "trip_messages"), max_per_trigger=FILES_PER_BATCH)
+
+
+def live_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live metrics over every message: the dashboard's figures per five minutes and pickup borough."""
+    session = stateful_session(spark, metrics.STATE_PARTITIONS)
+    root = new_work_dir(spark, "live_trip_metrics")
+    lookup = prepared_lookup(read_zone_lookup(session, table_path(data_dir, "taxi_zones")))
+    stream = metrics.windowed_metrics(_subscribed(session, data_dir), lookup)
+    run_once(append_to_table(stream, root, output_mode="update"))
+    return metrics.current_metrics(spark, f"{root}/table")
+
+
+def _first_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones = first_listings(read_parquet(spark, table_path(data_dir, "taxi_zones")))
+    return bounded_broadcast(zones.cache())
+
+
+def unique_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stream that stores each valid trip once, however often its message was sent."""
+    session = stateful_session(spark, unique.STATE_PARTITIONS)
+    root = new_work_dir(spark, "unique_trip_stream")
+    run_once(append_to_table(unique.unique_trips(_subscribed(session, data_dir), _first_listings(session, data_dir)), root))
+    return read_parquet_table(spark, f"{root}/table", STORED_TRIP_COLUMNS)
+
+
+def predict_stream_tips(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predict for each valid trip message whether the trip is tipped, with the saved tip classifier.
+
+    ``model_dir`` names a saved classifier; without it the one trained on this folder's stored trips is loaded.
+    """
+    model = load_tip_model(model_dir or fit_tip_run(spark, data_dir).saved_at)
+    root = new_work_dir(spark, "predict_stream_tips")
+    predictor = TipPredictor(model, _first_listings(spark, data_dir), parquet_table(f"{root}/table"))
+    run_once(write_batches(_subscribed(spark, data_dir), predictor, root))
+    return read_parquet_table(spark, f"{root}/table", PREDICTION_COLUMNS)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators import geometry as geo
+from ridelake.operators.forecast import forecast_demand
 from ridelake.operators.zones import add_zones, duplicate_zone_ids as find_duplicate_ids
 from ridelake.operators.zones import unmatched_zone_ids as find_unmatched_ids
 from ridelake.sources.tables import (
@@ -89,3 +92,11 @@ def zone_shape_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_shape_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone shapes that give no centroid, with the reason."""
     return geo.zone_shape_failures(_shapes(spark, data_dir))
+
+
+def forecast_zone_demand(
+    spark: SparkSession, data_dir: str, month: dt.date = dt.date(2024, 12, 1), held_out_days: int = 7
+) -> DataFrame:
+    """Hourly pickups per zone for the month's last days, forecast from the days before, beside what happened."""
+    trips = read_trip_file(spark, table_path(data_dir, "trip_records"))
+    return forecast_demand(trips, month, held_out_days)

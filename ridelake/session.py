@@ -56,3 +56,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def stateful_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session for streams that keep state: ``partitions`` state stores, kept in RocksDB.
+
+    The number of state stores is fixed when a stream first starts, so it follows
+    the state's size, not the settings of the session that starts the stream.
+    RocksDB keeps the state on disk instead of in the executors' heap.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    return session

@@ -109,6 +109,27 @@ def test_backfill_rerun_adds_no_copies(spark, small_dir, scratch):
     assert first == again == spark.read.parquet(table).count()
 
 
+def test_backfill_knows_a_file_under_any_spelling(spark, small_dir, scratch, monkeypatch):
+    table = os.path.join(scratch, "trips")
+    folder, name = os.path.split(small_dir)
+    monkeypatch.chdir(folder)
+    spellings = (small_dir, f"{folder}/./{name}/../{name}/", f"file://{small_dir}", f"file:{small_dir}")
+    counts = {files.backfill_trips_from_file(spark, d, table).count() for d in spellings}
+    assert counts == {spark.read.parquet(table).count()}
+
+
+def test_export_shows_its_first_rows(spark, small_dir, scratch, capsys):
+    exported = files.export_trips_csv(spark, small_dir, os.path.join(scratch, "export"))
+    out = capsys.readouterr().out
+    assert f"Exported {exported.count():,} trips" in out
+    shown = [[cell.strip() for cell in line.strip("|").split("|")] for line in out.splitlines() if line.startswith("|")]
+    stored = spark.read.parquet(f"{small_dir}/stored_trips.parquet")
+    assert len(shown) == 1 + 5 and shown[0] == stored.columns
+    known = {(r["tpep_pickup_datetime"], r["tpep_dropoff_datetime"], r["pulocationid"]) for r in stored.collect()}
+    at = [stored.columns.index(c) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid")]
+    assert all(tuple(row[i] for i in at) in known for row in shown[1:])
+
+
 def test_backfill_keeps_loads_of_other_folders(spark, small_dir, medium_dir, scratch):
     table = os.path.join(scratch, "trips")
     counts = [files.backfill_trips_from_file(spark, d, table).count() for d in (small_dir, medium_dir, small_dir)]

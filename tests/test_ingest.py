@@ -63,6 +63,15 @@ CASES = [
     ("bad", "{bad", False),
     ("empty", "", False),
     ("array", "[1, 2]", False),
+    ("object in an array", f"[{_msg()}]", False),
+    ("two objects", f"{_msg()},{_msg()}", False),
+    ("object, then text", f"{_msg()} x", False),
+    ("object, then arrays", f"{_msg()}],[{_msg()}", False),
+    ("white space around", f" \n{_msg()}\n ", True),
+    ("bare NaN", _msg().replace('"2.5"', "NaN"), False),
+    ("number for text", _msg().replace('"2.5"', "2.5"), True),
+    ("line break after the time", _msg(tpep_pickup_datetime="2024-12-01 08:00:00\n"), False),
+    ("line break before the time", _msg(tpep_pickup_datetime="\n2024-12-01 08:00:00"), False),
 ]
 
 
