@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.text import text_slices
-from ridelake.llm.tokens import encoder
+from ridelake.llm.tokens import ENCODED_BYTES, encoder
 
 END_ID = 2
 # Windows that are balanced together: more leave less padding and take longer.
@@ -83,9 +83,9 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int) -> I
     kind = pa.int64()
     for batch in batches:
         kind = batch.schema.field("key").type
-        for part in text_slices(batch):
+        for part in text_slices(batch, limit=ENCODED_BYTES):
             rows = []
-            for key, ids in zip(part.column("key").to_pylist(), encode(part.column("text").to_pylist()), strict=True):
+            for key, ids in zip(part.column("key").to_pylist(), encode(part.column("text")), strict=True):
                 ids += np.array([END_ID], "<u4").tobytes()
                 size = len(ids) // 4
                 whole = size // capacity * capacity

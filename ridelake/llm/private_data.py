@@ -4,8 +4,8 @@ The patterns find plainly written mail addresses, IP addresses, card and phone
 numbers.  A conditional random field over word shapes, trained from a small
 labelled table, also finds looser spellings such as ``(212) 555-0100`` or
 ``name (at) host.org``.  Every such span contains a digit or ``@``-like word, so
-the field decodes only the surroundings of those: text further than ``REACH``
-characters from one is outside by definition.
+the field decodes only the surroundings of those: words that lie wholly further
+than ``REACH`` characters from one are outside by definition.
 """
 
 from __future__ import annotations
@@ -77,15 +77,21 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def windows(text: str) -> list[tuple[int, int]]:
-    """Stretches of text around digits and at-signs, cut at spaces where possible."""
+    """Stretches of text around digits and at-signs, made of whole words however long those are."""
     out: list[list[int]] = []
+    end = 0
     for m in _TRIGGER.finditer(text):
-        if out and m.start() - REACH <= out[-1][1]:
-            out[-1][1] = m.end() + REACH
-            continue
-        start = max(0, m.start() - REACH)
-        space = text.find(" ", start, m.start()) if start else -1
-        out.append([space + 1 if space >= 0 else start, m.end() + REACH])
+        if out and m.start() - REACH <= end:
+            end = max(end, m.end() + REACH)
+        else:
+            # The word that reaches into the stretch begins after the last space before it.
+            start = text.rfind(" ", end, max(end, m.start() - REACH)) + 1 or end
+            out.append([start, 0])
+            end = m.end() + REACH
+        if end < len(text):
+            space = text.find(" ", end)
+            end = space if space >= 0 else len(text)
+        out[-1][1] = end
     return [(a, min(b, len(text))) for a, b in out]
 
 

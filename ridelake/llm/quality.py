@@ -115,9 +115,10 @@ def proven_cutoffs(rejected: Sequence[int], n: int, failure: float) -> list[floa
 def safe_cutoffs(counts: DataFrame, labels: DataFrame, key: str, stratum: str) -> dict[str, float]:
     """For each stratum the tightest cutoff proven to reject few good texts.
 
-    A stratum with too few labels for a proof of its own takes the tightest cutoff
-    that is proven for all texts together and that rejects no more than ``RISK`` of
-    its own good texts.  One without good labels gets none.
+    A stratum that fails its own test gets none.  Those with too few labels for a
+    test take the tightest cutoff that is proven for all texts together and that
+    rejects no more than ``RISK`` of their own good texts; the bound then holds for
+    all good texts, not for each such stratum.  One without good labels gets none.
     """
     good = labels.groupBy(key).agg(F.min("quality").alias("quality")).where("quality = 1").select(key)
     over = F.array(*[F.count_if(~_base_failed() & (_badness() > c)) for c in CUTOFFS])
@@ -131,8 +132,10 @@ def safe_cutoffs(counts: DataFrame, labels: DataFrame, key: str, stratum: str) -
     common = proven_cutoffs(together, sum(row["n"] for row in rows), failure)
     found = {}
     for k, row in enumerate(rows):
-        passed = proven_cutoffs(row["over"], row["n"], failure) if k < own else []
-        passed = passed or [c for c, rejected in zip(common, row["over"], strict=False) if rejected <= RISK * row["n"]]
+        if k < own:
+            passed = proven_cutoffs(row["over"], row["n"], failure)
+        else:
+            passed = [c for c, rejected in zip(common, row["over"], strict=False) if rejected <= RISK * row["n"]]
         if passed:
             found[row["s"]] = passed[-1]
     return found

@@ -29,6 +29,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,8 @@ EARLY = 12
 # Stands after the last shingle; shingles have 48 bits.
 NO_SHINGLE = 1 << 62
 MAX_FREQUENT = 100_000
+# Documents with one minimum hash from which on they aren't gathered in one task.
+LARGE_GROUP = 1000
 # Rows of two or three longs, so at most some tens of megabytes per broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -59,7 +62,7 @@ RUN_SHINGLES = 1 << 17
 PART_SHINGLES = 1_000_000
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, MINIMUMS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SET_TYPE = "row_key long, n long, node long, minimums array<long>, bits binary, shingles binary, often binary"
+_SET_TYPE = "row_key long, row long, n long, node long, minimums array<long>, bits binary, shingles binary, often binary"
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
@@ -113,10 +116,11 @@ def _often(values: np.ndarray, texts: int) -> bytes | None:
 
 
 def build_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """A row with sorted shingles, set digest, minimum hashes and signature for each text.
+    """A row with its number, sorted shingles, set digest, minimum hashes and signature for each text.
 
     The first row of each slice also carries the slice's common shingles.
     """
+    number = TaskContext.get().partitionId() << 36
     for batch in batches:
         for rows in text_slices(batch):
             hashes, bounds = shingle_sets(rows, width)
@@ -132,6 +136,7 @@ def build_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             yield pa.record_batch(
                 {
                     "row_key": rows.column("row_key"),
+                    "row": np.arange(number, number + rows.num_rows),
                     "n": np.diff(bounds),
                     "node": nodes.view(np.int64),
                     "minimums": pa.ListArray.from_arrays(
@@ -142,6 +147,7 @@ def build_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
                     "often": pa.array([_often(values, rows.num_rows), *[None] * (rows.num_rows - 1)], pa.binary()),
                 }
             )
+            number += rows.num_rows
 
 
 def _is_in(values: np.ndarray, few: np.ndarray) -> np.ndarray:
@@ -342,16 +348,29 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _one_row_each(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row of ``sets`` for each of ``nodes``, chosen by number, so that only numbers are compared and moved."""
+    wanted = sets.select("node", "row").join(bounded_broadcast(nodes, BROADCAST_ROWS), "node", "left_semi")
+    first = wanted.groupBy("node").agg(F.min("row").alias("row"))
+    return sets.join(bounded_broadcast(first, BROADCAST_ROWS), ["node", "row"], "left_semi")
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    own = sets.join(bounded_broadcast(ends, BROADCAST_ROWS), "node", "left_semi")
-    own = own.groupBy("node").agg(F.first("shingles").alias("shingles"))
+    own = _one_row_each(sets, ends).select("node", "shingles")
     rows = pairs.join(own.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a").join(
         own.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"
     )
     return rows.select("a", "b", "left", "right").mapInArrow(partial(verified, similarity=similarity), "a long, b long")
 
 
+def _join_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with their group's row; those of large groups stay where they are, as only few groups are large."""
+    large = bounded_broadcast(groups.where(F.col("size") >= LARGE_GROUP), BROADCAST_ROWS)
+    rest = members.join(large, ["k", "low"], "left_anti").join(groups.where(F.col("size") < LARGE_GROUP), ["k", "low"])
+    return members.join(large, ["k", "low"]).unionByName(rest)
+
+
 def _star_pairs(sets: DataFrame, similarity: float, path: str) -> DataFrame:
     """Each document with the most typical member of every group that shares a minimum hash.
 
@@ -363,11 +382,11 @@ def _star_pairs(sets: DataFrame, similarity: float, path: str) -> DataFrame:
     nodes = sets.select("node", "n", "minimums").distinct()
     members = nodes.select("node", "n", F.posexplode("minimums").alias("k", "low"))
     sizes = members.groupBy("k", "low").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = _written(members.join(sizes, ["k", "low"]), path)
+    members = _written(_join_groups(members, sizes), path)
     typical = members.groupBy("node").agg(F.sum("size").alias("met"))
     members = members.join(typical, "node")
-    heads = members.groupBy("k", "low").agg(F.max(F.struct("met", "node", "n")).alias("head"))
-    met = members.join(heads, ["k", "low"]).where("node != head.node")
+    heads = members.groupBy("k", "low").agg(F.max(F.struct("met", "node", "n")).alias("head"), F.first("size").alias("size"))
+    met = _join_groups(members.drop("size"), heads).where("node != head.node")
     close = F.least("n", "head.n") >= similarity * F.greatest("n", "head.n")
     return met.where(close).select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
 
@@ -391,8 +410,7 @@ def _tile_rows(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     rows = rows.select("*", other.alias("other"))
     tile = F.xxhash64("shingle", "band", F.least("own", "other"), F.greatest("own", "other"))
-    bits = sets.join(bounded_broadcast(rows.select("node").distinct(), BROADCAST_ROWS), "node", "left_semi")
-    bits = bits.groupBy("node").agg(F.first("bits").alias("bits")).join(early, "node")
+    bits = _one_row_each(sets, rows.select("node").distinct()).select("node", "bits").join(early, "node")
     return rows.select(tile.alias("tile"), "shingle", "own", "at_home", "node", "component", "n").join(bits, "node")
 
 

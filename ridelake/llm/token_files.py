@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.text import text_slices
-from ridelake.llm.tokens import encoder
+from ridelake.llm.tokens import ENCODED_BYTES, encoder
 from ridelake.session import new_work_dir
 
 END_ID = 2
@@ -131,8 +131,8 @@ def read_segments(source: BinaryIO, lengths: np.ndarray) -> Iterator[tuple[list,
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     encode, end = encoder(tokenizer).encode, np.array([END_ID], "<u4").tobytes()
     for batch in batches:
-        for rows in text_slices(batch):
-            texts = [x + end for x in encode(rows.column("text").to_pylist())]
+        for rows in text_slices(batch, limit=ENCODED_BYTES):
+            texts = [x + end for x in encode(rows.column("text"))]
             ids = np.frombuffer(b"".join(texts), "<u4")
             # Two bytes an id where the vocabulary allows it.
             wide = bool(ids.max() > 0xFFFF)

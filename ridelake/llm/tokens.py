@@ -12,13 +12,25 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Remembered pieces of a process: about 200 bytes each.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 400_000
+# Bytes of text that are encoded together: common pieces are looked up once for each such run.
+ENCODED_BYTES = 1 << 22
 # Words joined into one text for the tokenizer, whose time a word grows with longer ones.
 JOINED_WORDS = 64
 _TAIL = ".,;:!?"
+# How byte-level vocabularies write a space.
+_BYTE_SPACE = "\u0120"
+
+
+def _listed(pieces: pa.Array) -> list[str]:
+    """Texts without spaces as Python strings; one joined text is much faster to convert than each."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), pa.scalar(" ", pieces.type))[0].as_py()
+    return joined.split(" ") if len(pieces) else []
 
 
 class PieceEncoder:
@@ -35,23 +47,31 @@ class PieceEncoder:
         self.mark = "\n" if self.keeps_space else "\x01"
         self.mark_id = self._ids(self.mark)[0]
         self.line = np.array([self.mark_id], "<u4").tobytes()
+        # Ids whose text begins with a space; where spaces are kept, each word after one has exactly one of them.
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(1 + max(vocabulary.values()), bool)
+        self.after_space[[i for t, i in vocabulary.items() if t[0] == _BYTE_SPACE]] = True
         self.pieces: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _many(self, words: list[str], lead: str) -> dict[str, bytes]:
-        """Ids of words, each after ``lead``, by joining them with a mark that none contains."""
-        out = {}
-        gap = self.mark if self.keeps_space else f" {self.mark} "
+        """Ids of words, each after ``lead``, by joining them into longer texts.
+
+        Words after a space begin with a token that shows it; others are parted by a mark that none contains.
+        """
+        out, marked = {}, not (self.keeps_space and lead)
+        gap = "" if not marked else self.mark if self.keeps_space else f" {self.mark} "
         parts = [words[at : at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)]
         for at in range(0, len(parts), 64):
             group = parts[at : at + 64]
             texts = [gap.join([lead + w for w in part]) for part in group]
             for part, joined in zip(group, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
                 ids = np.array(joined.ids, "<u4")
-                data, cuts = ids.tobytes(), [-4, *(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)]
-                out.update((w, data[a + 4 : b]) for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
+                data, found = ids.tobytes(), np.flatnonzero(ids == self.mark_id if marked else self.after_space[ids])
+                cuts = [-4, *(4 * found).tolist(), 4 * len(ids)] if marked else [*(4 * found).tolist(), 4 * len(ids)]
+                out.update((w, data[a + 4 * marked : b]) for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
         return out
 
     def _learn(self, new: set[str], lead: str) -> dict[str, bytes]:
@@ -63,13 +83,8 @@ class PieceEncoder:
         ids.update([(w, (ids.get(c) or known[c]) + tails[w[len(c) :]]) for w, c in ended.items()])
         return ids
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; null is empty."""
-        if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
-        cut = (lambda t: f"\n{t}".replace("\n", " \n")[1:].split(" ")) if self.keeps_space else (lambda t: t.replace("\n", " ").split(" "))
-        rows = [cut(t) if t else [] for t in texts]
-        new = set().union(*rows) - self.pieces.keys()
+    def _remember(self, new: set[str]) -> None:
+        """Learn the ids of new pieces; None marks those that aren't independent of their neighbours."""
         if self.keeps_space:
             # A piece is a word after a space, or after a line break (or the start of the text).
             plain = {p for p in new if p and p[0] != "\n" and p.strip() == p}
@@ -79,13 +94,35 @@ class PieceEncoder:
         else:
             odd = {p: np.array(self._ids(p), "<u4").tobytes() for p in new if self.mark in p or not p.strip()}
             self.pieces |= odd | self._learn(new - odd.keys(), "")
-        out = []
-        for text, row in zip(texts, rows, strict=True):
-            try:
-                ids = b"".join(map(self.pieces.__getitem__, row))
-                out.append(ids[4:] if self.keeps_space else ids)
-            except TypeError:
-                out.append(np.array(self._ids(text), "<u4").tobytes())
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null is empty.
+
+        Arrow cuts the texts into pieces and finds the distinct ones, so Python
+        handles each of those once however often it occurs.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if self.keeps_space:
+            none, line = pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())
+            cut = pc.binary_join_element_wise(line, pc.replace_substring(texts, "\n", " \n"), none)
+        else:
+            cut = pc.replace_substring(texts, "\n", " ")
+        rows = pc.split_pattern(cut, " ")
+        coded = rows.flatten().dictionary_encode()
+        distinct = _listed(coded.dictionary)
+        if len(self.pieces) > MAX_PIECES:
+            # What this run has too is worth keeping.
+            self.pieces = {p: self.pieces[p] for p in distinct if p in self.pieces}
+        self._remember(set(distinct) - self.pieces.keys())
+        ids = pa.array(map(self.pieces.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(rows).to_numpy())])
+        at = np.frombuffer(offsets, np.int64)[bounds].tolist()
+        gaps = np.concatenate([[0], np.cumsum(ids.is_null().to_numpy(zero_copy_only=False))])[bounds]
+        odd, skip = np.diff(gaps) > 0, 4 * self.keeps_space
+        out = [data[a + skip : b].to_pybytes() if b > a else b"" for a, b in zip(at[:-1], at[1:], strict=True)]
+        for i in np.flatnonzero(odd):
+            out[i] = np.array(self._ids(texts[int(i)].as_py()), "<u4").tobytes()
         return out
 
 

@@ -74,6 +74,12 @@ def test_similar_groups_equal_all_pairs(docs, rows, empty):
     assert similar.similar_groups(empty).count() == 0
 
 
+def test_similar_groups_with_large_groups_of_one_minimum(docs, rows, monkeypatch):
+    """The same groups when all that share a minimum hash count as a large group."""
+    monkeypatch.setattr(similar, "LARGE_GROUP", 2)
+    assert _sorted(similar.similar_groups(docs).collect()) == _groups_by_all_pairs(rows)
+
+
 def test_similar_groups_near_the_limit(spark):
     """Made-up texts that overlap by just enough, or just too little, to link."""
     texts = []
@@ -151,6 +157,17 @@ def test_quality_cutoffs_reject_junk_that_passes_the_fixed_rules(spark):
     assert verdicts(labelled.where("doc_id >= 400")) == set()
 
 
+def test_quality_keeps_good_texts_of_a_language_that_fails_its_own_proof(spark):
+    """Made-up texts: many plain ones, and a language in which a few good texts are full of symbols."""
+    plain = " ".join(f"word{i % 40}" for i in range(60))
+    rows = [(f"{i} {plain}", "en") for i in range(4000)] + [(f"{i} {plain}", "xx") for i in range(436)]
+    rows += [(f"{i} {plain.replace(' ', ' ## ')}", "xx") for i in range(4)]
+    docs = spark.createDataFrame([(i, *row, 1) for i, row in enumerate(rows)], "doc_id long, text string, lang string, quality int")
+    docs = docs.withColumn("text", F.regexp_replace("text", "word", "w"))
+    judged = quality.judge_quality(docs, docs.select("doc_id", "quality"))
+    assert judged.where("kept = base_failed").count() == 0
+
+
 def test_quality_cutoffs_stop_at_the_first_unproven():
     none = [0] * len(quality.CUTOFFS)
     assert quality.proven_cutoffs(none, 298, 0.05) == []
@@ -210,6 +227,15 @@ def test_field_learns_loose_spellings():
     assert sum(a == b for a, (_, b) in zip(found, held, strict=True)) > 0.9 * len(held)
 
 
+def test_stretches_hold_whole_words():
+    """A made-up address with a long name, and text without any space."""
+    text = f"{'far away ' * 20}{'n' * 90}.lee (at) mail.example.org {'after ' * 30}"
+    ((start, end),) = private_data.windows(text)
+    assert f"{'n' * 90}.lee (at) mail.example.org" in text[start:end] and text[start - 1] == " " and end < len(text)
+    assert private_data.windows("x" * 500 + "@" + "y" * 500) == [(0, 1001)]
+    assert private_data.windows("no such sign") == []
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a/ b", "é" * 50), (1, None, "é" * 50), (2, "u", None), (5, "u", ""), (None, "u", "x"), (4, "u", "z" * 1000)]
     folder = f"file://{scratch}/warc"
