@@ -11,9 +11,11 @@ from pyspark.sql import types as T
 from ridelake.columns import STORED_TRIP_COLUMNS, TRIP_RECORD_COLUMNS
 from ridelake.functions.parsing import duration_minutes
 from ridelake.functions.validity import validity_verdict
+from ridelake.operators.fares import fare_percentiles, odd_fares, store_fare_summaries
 from ridelake.operators.quality import negative_duration_trips as find_negative_durations
 from ridelake.operators.quality import main_month, repaired_trips, repeated_rows, stray_pickups
-from ridelake.operators.zones import add_zones, taxi_balance
+from ridelake.operators.waiting import idle_times
+from ridelake.operators.zones import add_zones, first_listings, taxi_balance
 from ridelake.session import new_work_dir
 from ridelake.sources.csv import (
     NULL_MARK,
@@ -134,6 +136,27 @@ def taxi_balance_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxi_balance(valid_file_trips(read_trip_file(spark, table_path(data_dir, "trip_records"))))
 
 
+def taxi_idle_time_by_zone(spark: SparkSession, data_dir: str, max_idle_minutes: int = 60) -> DataFrame:
+    """How long taxis wait in each zone between dropping off one fare and picking up the next."""
+    trips = valid_file_trips(read_trip_file(spark, table_path(data_dir, "trip_records")))
+    return idle_times(trips.where("dropoff_time > pickup_time"), max_idle_minutes)
+
+
+def odd_fares_by_route(spark: SparkSession, data_dir: str, min_trips: int = 30) -> DataFrame:
+    """Trips whose fare is far from what their route usually costs, to follow up meter faults and overcharging."""
+    lookup = first_listings(read_parquet(spark, table_path(data_dir, "taxi_zones")))
+    return odd_fares(read_trip_file(spark, table_path(data_dir, "trip_records")), lookup, min_trips)
+
+
+def fare_percentiles_from_daily_summaries(
+    spark: SparkSession, data_dir: str, first_day: str = "2024-12-01", last_day: str = "2024-12-31", table: str | None = None
+) -> DataFrame:
+    """Store a fare summary per day and borough, then answer percentiles for a range of days from the summaries."""
+    table = table or new_work_dir(spark, "fare_summaries")
+    store_fare_summaries(read_stored_trips(spark, table_path(data_dir, "stored_trips")), table)
+    return fare_percentiles(spark, table, first_day, last_day)
+
+
 def stray_pickup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid stored trips whose pickup lies outside the table's main month."""
     stored = read_stored_trips(spark, table_path(data_dir, "stored_trips"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import geometry as geo
 from ridelake.operators.forecast import forecast_demand
+from ridelake.operators.neighbours import neighbouring_zones as find_neighbours
 from ridelake.operators.zones import add_zones, duplicate_zone_ids as find_duplicate_ids
 from ridelake.operators.zones import unmatched_zone_ids as find_unmatched_ids
 from ridelake.sources.tables import (
@@ -94,6 +95,11 @@ def zone_shape_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.zone_shape_failures(_shapes(spark, data_dir))
 
 
+def neighbouring_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which zones border each other, so that one short of taxis can be served from next door."""
+    return find_neighbours(_shapes(spark, data_dir))
+
+
 def forecast_zone_demand(
     spark: SparkSession, data_dir: str, month: dt.date = dt.date(2024, 12, 1), held_out_days: int = 7
 ) -> DataFrame:
