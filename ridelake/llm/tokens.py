@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Remembered pieces of a process: about 200 bytes each.
-MAX_PIECES = 400_000
+MAX_PIECES = 700_000
 # Bytes of text that are encoded together: common pieces are looked up once for each such run.
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 1 << 23
 # Words joined into one text for the tokenizer, whose time a word grows with longer ones.
-JOINED_WORDS = 64
+JOINED_WORDS = 32
 _TAIL = ".,;:!?"
 # How byte-level vocabularies write a space.
 _BYTE_SPACE = "\u0120"
