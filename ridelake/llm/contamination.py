@@ -24,6 +24,8 @@ SEEDS = ("111011", "1101000011", "1110000011")
 SHORT_SEEDS = ("11101", "100111", "11000011")
 LEAST_WORDS = 8
 BROADCAST_ROWS = 2_000_000
+# 128 MB of long integers.
+BROADCAST_NUMBERS = 16_000_000
 
 
 def _words(text: str = "text") -> Column:
@@ -56,6 +58,28 @@ def _seeds(rows: DataFrame, key: str, seeds: tuple[str, ...]) -> DataFrame:
     return places.select(key, "p.at", F.explode_outer("p.hashes").alias("hash"))
 
 
+def _broadcast_if_small(rows: DataFrame, numbers: Column) -> DataFrame:
+    """``rows`` with a broadcast hint if they hold at most ``BROADCAST_NUMBERS`` numbers in all."""
+    total = rows.agg(F.sum(numbers + 2)).first()[0] or 0
+    return F.broadcast(rows) if total <= BROADCAST_NUMBERS else rows
+
+
+def _best(hit: Column) -> Column:
+    """The stretch of an item that agrees best with the text, as ``(n, i, shift)``; ``i`` is minus its first word."""
+    words = hit["item_words"]
+    stretch = F.least(F.size(words), F.lit(STRETCH))
+    starts = F.sequence(F.lit(0), F.size(words) - stretch)
+
+    def at(shift: Column) -> Column:
+        equal = F.transform(words, lambda w, i: F.when(F.get("words", i + shift) == w, 1).otherwise(0))
+        total = lambda flags, i: F.aggregate(F.slice(flags, i + 1, stretch), F.lit(0), lambda a, b: a + b)
+        each = lambda flags: F.transform(starts, lambda i: F.struct(total(flags, i).alias("n"), (-i).alias("i"), shift.alias("shift")))
+        # The array of one binds the flags, which would be computed for each start otherwise.
+        return F.array_max(F.flatten(F.transform(F.array(equal), each)))
+
+    return F.array_max(F.transform(hit["shifts"], at))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id") -> DataFrame:
     """``(key, item, doc_word, item_word, agreeing)`` for each passage of an item in a document.
 
@@ -76,17 +100,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         wanted, seeds = wanted.unionByName(_seeds(short, "item", SHORT_SEEDS)), SEEDS + SHORT_SEEDS
     wanted = wanted.withColumnRenamed("at", "item_at").distinct()
     hits = _seeds(_bound(docs, "words", _words()).select("row", "words"), "row", seeds).join(bounded_broadcast(wanted, BROADCAST_ROWS), "hash")
-    hits.select("row", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().write.parquet(f"{work}/hits")
-
-    found = spark.read.parquet(f"{work}/hits").join(bounded_broadcast(items, 100_000), "item")
-    aligned = _bound(docs.join(bounded_broadcast(found, 100_000), "row"), "words", _words())
-    equal = F.transform("item_words", lambda w, i: F.when(F.get("words", i + F.col("shift")) == w, 1).otherwise(0))
-    aligned = _bound(aligned, "equal", equal).withColumn("stretch", F.least(F.size("item_words"), F.lit(STRETCH)))
-    total = lambda i: F.aggregate(F.slice("equal", i + 1, F.col("stretch")), F.lit(0), lambda a, b: a + b)
-    starts = F.sequence(F.lit(0), F.size("equal") - F.col("stretch"))
-    best = F.array_max(F.transform(starts, lambda i: F.struct(total(i).alias("n"), (-i).alias("i"))))
-    aligned = _bound(aligned.drop("words"), "best", best).where(F.col("best.n") >= AGREE * F.col("stretch"))
-    top = aligned.groupBy("doc", "item").agg(F.max(F.struct("best.n", "best.i", "shift")).alias("b"))
+    hits = hits.groupBy("row", "item").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
+    items_found = hits.join(_broadcast_if_small(items, F.size("item_words")), "item")
+    # All hits of a text meet in one row, so that its words are split once.
+    items_found.groupBy("row").agg(F.collect_list(F.struct("item", "item_words", "shifts")).alias("hits")).write.parquet(f"{work}/hits")
+    found = spark.read.parquet(f"{work}/hits")
+    size = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + F.size(h["item_words"]) + F.size(h["shifts"]))
+
+    aligned = _bound(docs.join(_broadcast_if_small(found, size), "row"), "words", _words())
+    best = F.transform("hits", lambda h: F.struct(h["item"].alias("item"), F.size(h["item_words"]).alias("size"), _best(h).alias("best")))
+    aligned = aligned.select("doc", F.explode(best).alias("b")).select("doc", "b.item", "b.size", "b.best")
+    aligned = aligned.where(F.col("best.n") >= AGREE * F.least("size", F.lit(STRETCH)))
+    top = aligned.groupBy("doc", "item").agg(F.max("best").alias("b"))
     return top.select(
         F.col("doc").alias(key),
         F.col("item").alias(item),

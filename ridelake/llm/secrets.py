@@ -8,6 +8,7 @@ checks.  A rule whose pattern needs no trigram scans all texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -118,6 +119,42 @@ def _answer(query: Query) -> Column:
     return every([reduce(F.array_union, [every([listed(t) for t in sorted(s)]) for s in sets]) for sets in query])
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` cut into about as many runs as each run has items.
+
+    Arrays and texts can't grow in place, so whatever is built item by item is copied
+    for each of them.  Building it run by run keeps these copies short.
+    """
+
+    def cut(all_items: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_items))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(all_items), size)
+        return F.when(F.size(all_items) > 0, F.transform(starts, lambda i: F.slice(all_items, i, size))).otherwise(F.array())
+
+    return _let(items, cut)
+
+
+def _running(items: Column, advance: Callable[[Column, Column], Column], emit: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``emit(at, item)`` for each item, where ``at`` starts at 0 and each item moves it to ``advance(at, item)``."""
+    zero = F.lit(0).cast("long")
+    state = lambda at, kind: F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+
+    def collect(parts: Column, at: Column, move: Callable, made: Callable, kind: str) -> Column:
+        step = lambda done, x: F.struct(move(done["at"], x).alias("at"), F.concat(done["out"], F.array(made(done["at"], x))).alias("out"))
+        return F.aggregate(parts, state(at, kind), step, lambda done: done["out"])
+
+    def spread(blocks: Column) -> Column:
+        firsts = collect(blocks, zero, lambda at, block: F.aggregate(block, at, advance), lambda at, _: at, "long")
+        return F.flatten(F.zip_with(blocks, firsts, lambda block, at: collect(block, at, advance, emit, kind)))
+
+    return _let(_blocks(items), spread)
+
+
 def _spans(rule: Rule, order: int) -> Column:
     """Matches of a rule as ``(start, rank, end)`` in code points: leftmost, without overlap, short ones dropped."""
     pattern = F.lit(rule.pattern)
@@ -127,16 +164,29 @@ def _spans(rule: Rule, order: int) -> Column:
         F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("value"),
     )
     size = lambda c: F.coalesce(F.char_length(c), F.lit(0)).cast("long")
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:long,rank:int,end:long>>").alias("spans"))
+    sizes = F.transform(parts, lambda p: F.struct(*[size(p[c]).alias(c) for c in ("gap", "hit", "value")]))
+    matched = lambda at, p: F.struct((at + p["gap"]).alias("start"), (at + p["gap"] + p["hit"]).alias("end"), p["value"].alias("value"))
+    matches = _running(sizes, lambda at, p: at + p["gap"] + p["hit"], matched, "struct<start:long,end:long,value:long>")
+    long_enough = F.filter(matches, lambda m: m["value"] >= rule.least)
+    return F.transform(long_enough, lambda m: F.struct(m["start"].alias("start"), F.lit(order).alias("rank"), m["end"].alias("end")))
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + size(part["gap"])
-        end = begin + size(part["hit"])
-        span = F.struct(begin.alias("start"), F.lit(order).alias("rank"), end.alias("end"))
-        spans = F.when(size(part["value"]) >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    return F.aggregate(parts, start, step, lambda done: done["spans"])
+def _masked(text: str, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` in place of the sorted ``spans``; overlapping ones share one mask."""
+    between = lambda at, s: F.struct(at.alias("start"), s["start"].alias("end"))
+    # The end of the text closes the last gap.
+    end = F.char_length(text).cast("long")
+    stops = F.concat(spans, F.array(F.struct(end.alias("start"), F.lit(0).alias("rank"), end.alias("end"))))
+    gaps = _running(stops, lambda at, s: F.greatest(at, s["end"]), between, "struct<start:long,end:long>")
+    gaps = F.filter(gaps, lambda g: g["end"] >= g["start"])
+    cut = lambda whole, offset, g: F.substring(whole, (g["start"] - offset + 1).cast("int"), (g["end"] - g["start"]).cast("int"))
+
+    def pieces(block: Column) -> Column:
+        first = F.get(block, F.lit(0))["start"]
+        stretch = F.struct(first.alias("start"), F.element_at(block, -1)["end"].alias("end"))
+        return _let(cut(F.col(text), F.lit(0), stretch), lambda part: F.transform(block, lambda g: cut(part, first, g)))
+
+    return F.array_join(F.flatten(F.transform(_blocks(gaps), pieces)), mask)
 
 
 _SPANS = "array<struct<start:long,rank:int,end:long>>"
@@ -189,15 +239,6 @@ def mask_secrets(docs: DataFrame, more: tuple[Rule, ...] = MORE_RULES, mask: str
     rules = [*BASE_RULES, *more]
     texts = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("id"))
     spans = F.sort_array(F.concat(*[F.col(r.kind) for r in rules]))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        # Overlapping secrets share one mask.
-        out = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
-
-    rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    masked = F.aggregate("found", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), step, rest)
     rows = _checked(texts, rules).select("row", "text", spans.alias("found"))
-    rows = rows.select("row", F.when(F.size("found") > 0, masked).otherwise(F.col("text")).alias("masked"))
+    rows = rows.select("row", F.when(F.size("found") > 0, _masked("text", F.col("found"), mask)).otherwise(F.col("text")).alias("masked"))
     return rows.select(*[F.col("masked").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

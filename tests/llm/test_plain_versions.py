@@ -129,3 +129,31 @@ def test_benchmark_passages_equal_all_alignments(spark):
     found = contamination.benchmark_overlaps(_docs(spark, [" ".join(t) for t in texts]), benchmark).collect()
     expected = {(i, k) for i, text in enumerate(texts) for k, item in enumerate(items) if contains(text, item)}
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) > 100
+
+
+def test_long_texts_with_thousands_of_secrets(spark):
+    """Made-up hashes and settings, so many that their places are counted in several runs."""
+    parts = [f"{i * 7919:032x}" if i % 3 else f"é token={i:07d}" for i in range(3001)]
+    text = "\n".join(parts)
+    (row,) = secrets.find_secrets(_docs(spark, [text]), more=()).collect()
+    found, at = [], 0
+    for i, part in enumerate(parts):
+        found.append(("hex", at, at + 32) if i % 3 else ("assign", at + 2, at + len(part)))
+        at += len(part) + 1
+    assert row.base_sha256 == _digest(found) and row.n_assign + row.n_hex == len(parts)
+    (masked,) = secrets.mask_secrets(_docs(spark, [text]), mask="*").collect()
+    assert masked.text == "\n".join("*" if i % 3 else "é *" for i in range(len(parts)))
+
+
+def test_masks_cover_overlapping_secrets_once(spark):
+    """Made-up key material."""
+    texts = ["a password=-----BEGIN PRIVATE KEY----- b", "token=abcdef" + "0" * 24, "plain", None, ""]
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(_docs(spark, texts), mask="*").collect()}
+    assert masked == {0: "a * b", 1: "*", 2: "plain", 3: None, 4: ""}
+
+
+def test_text_with_thousands_of_copies_of_a_passage(spark):
+    items = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(3)], "item_id long, text string")
+    text = " ".join(" ".join(f"w{i % 2}x{k}" for k in range(20)) for i in range(2000))
+    found = contamination.benchmark_overlaps(_docs(spark, ["no passage here at all, none of these words", text]), items).collect()
+    assert {(r.doc_id, r.item_id, r.agreeing) for r in found} == {(1, 0, 13), (1, 1, 13)}
