@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 
 
 def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` repartitioned round-robin when it has fewer than ``min_partitions``
-    partitions (default: the cluster's default parallelism)."""
+    """``df`` repartitioned round-robin to ``min_partitions`` (default: the cluster's
+    default parallelism) when it has at most half as many partitions.
+
+    With more than half, the idle cores cost less than moving every row."""
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if 2 * df.rdd.getNumPartitions() > target:
         return df
     return df.repartition(target)
 

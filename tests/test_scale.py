@@ -38,6 +38,8 @@ def test_spread_only_narrow_inputs(spark):
     assert spread_if_narrow(narrow).rdd.getNumPartitions() == target
     wide = spark.range(1000).repartition(target * 2)
     assert spread_if_narrow(wide).rdd.getNumPartitions() == target * 2
+    nearly = spark.range(1000).repartition(target - 1)
+    assert spread_if_narrow(nearly).rdd.getNumPartitions() == target - 1
 
 
 def test_each_message_is_parsed_once(spark, medium_dir):
