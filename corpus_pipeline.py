@@ -2,6 +2,8 @@
 
 Each stage takes the documents that its predecessor kept and is written as Parquet
 before the next one reads it, so a lost executor or a failed run costs one stage.
+Stages take whole texts of any length, accept empty tables and keep extra columns;
+each says what it does with null, blank and repeated rows.
 """
 
 from __future__ import annotations
@@ -31,7 +33,10 @@ def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.
+
+    Null, blank and very short texts don't; repeated rows are judged alike.
+    """
     named = _named(docs)
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     verdicts = quality.judge_quality(named, labels, carried=(ROW,))
@@ -39,7 +44,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, and all others."""
+    """One document of each group of near copies, and all others.
+
+    Null and blank texts resemble nothing and stay; of repeated rows one stays.
+    """
     named, work = _named(docs), new_work_dir(spark, "groups")
     similar.similar_groups(named, key=ROW).write.parquet(f"{work}/groups")
     groups = spark.read.parquet(f"{work}/groups")
@@ -51,21 +59,30 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item.
+
+    Null, blank and very short texts have none; repeated rows go or stay together.
+    """
     named = _named(docs)
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     return _without(named, contamination.benchmark_overlaps(named, benchmark, key=ROW)).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with credentials masked."""
+    """All documents, with credentials masked.
+
+    Null texts stay null and repeated rows stay repeated.
+    """
     masked = secrets.mask_secrets(docs)
     length = F.coalesce(F.char_length("text").cast("long"), F.col("n_chars"))
     return masked.withColumn("n_chars", length).select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces of all documents, placed in training windows."""
+    """Token pieces of all documents, placed in training windows.
+
+    A null or empty text is only its end token; each repeated row is packed.
+    """
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
