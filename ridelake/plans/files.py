@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.columns import STORED_TRIP_COLUMNS, TRIP_RECORD_COLUMNS
 from ridelake.functions.parsing import duration_minutes
 from ridelake.functions.validity import validity_verdict
+from ridelake.operators.durations import estimate_durations
 from ridelake.operators.fares import fare_percentiles, odd_fares, store_fare_summaries
+from ridelake.operators.moves import plan_moves
+from ridelake.operators.neighbours import neighbouring_zones
 from ridelake.operators.quality import negative_duration_trips as find_negative_durations
 from ridelake.operators.quality import main_month, repaired_trips, repeated_rows, stray_pickups
 from ridelake.operators.waiting import idle_times
@@ -28,7 +32,7 @@ from ridelake.sources.csv import (
     write_csv,
 )
 from ridelake.sources.messages import encode_json, publish_messages
-from ridelake.sources.tables import read_parquet, read_stored_trips, read_trip_file, table_path, zone_lookup
+from ridelake.sources.tables import read_parquet, read_stored_trips, read_trip_file, read_zone_shapes, table_path, zone_lookup
 
 # Rows the replay sample keeps from the start of the monthly file.
 SAMPLE_ROWS = 10_000
@@ -136,6 +140,29 @@ def taxi_balance_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxi_balance(valid_file_trips(read_trip_file(spark, table_path(data_dir, "trip_records"))))
 
 
+def plan_taxi_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which spare taxis to send to a bordering zone each hour, so that most of the shortage is met."""
+    neighbours = neighbouring_zones(read_zone_shapes(spark, table_path(data_dir, "zone_shapes"))).cache()
+    return plan_moves(taxi_balance_by_zone_hour(spark, data_dir), neighbours)
+
+
+def estimate_trip_duration(
+    spark: SparkSession, data_dir: str, month: dt.date = dt.date(2024, 12, 1), held_out_days: int = 7
+) -> DataFrame:
+    """How long each trip of the month's last days takes, estimated at its start from the days before, beside its real duration."""
+    trips = read_trip_file(spark, table_path(data_dir, "trip_records"))
+    valid = valid_file_trips(trips, F.col("trip_distance").alias("planned_miles")).where("dropoff_time > pickup_time")
+    return estimate_durations(valid, month, held_out_days).select(
+        F.col("pickup_time").alias("tpep_pickup_datetime"),
+        F.col("pulocationid").alias("PULocationID"),
+        F.col("dolocationid").alias("DOLocationID"),
+        "passenger_count",
+        F.col("planned_miles").alias("trip_distance"),
+        "trip_duration_minutes",
+        "predicted_minutes",
+    )
+
+
 def taxi_idle_time_by_zone(spark: SparkSession, data_dir: str, max_idle_minutes: int = 60) -> DataFrame:
     """How long taxis wait in each zone between dropping off one fare and picking up the next."""
     trips = valid_file_trips(read_trip_file(spark, table_path(data_dir, "trip_records")))
@@ -180,8 +207,8 @@ BACKFILL_COLUMNS = (
 )
 
 
-def valid_file_trips(trips: DataFrame) -> DataFrame:
-    """Trips of the monthly file that pass the stream's rules on 32-bit measures."""
+def valid_file_trips(trips: DataFrame, *more: Column) -> DataFrame:
+    """Trips of the monthly file that pass the stream's rules on 32-bit measures, with ``more`` columns of the file."""
     typed = trips.select(
         F.col("tpep_pickup_datetime").alias("pickup_time"),
         F.col("tpep_dropoff_datetime").alias("dropoff_time"),
@@ -191,6 +218,7 @@ def valid_file_trips(trips: DataFrame) -> DataFrame:
         "passenger_count",
         F.col("PULocationID").cast("int").alias("pulocationid"),
         F.col("DOLocationID").cast("int").alias("dolocationid"),
+        *more,
     ).withColumn("trip_duration_minutes", duration_minutes(F.col("pickup_time"), F.col("dropoff_time")))
     return typed.where(validity_verdict())
 
