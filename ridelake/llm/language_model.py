@@ -4,8 +4,8 @@ Word counts of all training texts give the vocabulary, the output biases and a
 smoothed unigram model.  A small gated recurrent network then learns to predict
 the next word from a carried state: its output is factored into a word class and
 a word within the class, and it is trained by truncated backpropagation on every
-partition at once, with the weights averaged after each pass.  A word outside
-the vocabulary is predicted as unknown and then by its smoothed count, so the
+partition at once, with the weights averaged after each pass.  More distinct words
+give more classes of more words.  A word outside the vocabulary is predicted as unknown and then by its smoothed count, so the
 model stays a distribution over all words.
 """
 
@@ -25,8 +25,10 @@ from ridelake.session import new_work_dir
 
 END = np.uint64(1)  # hash of the token that ends each text
 STATE = 16
-CLASSES = 48
-CLASS_WORDS = 48
+# Classes, and words in each, are this power of the distinct training words.  The upper
+# bound keeps the weights that every task holds under 20 MB.
+SIDE_GROWTH = 0.3
+SIDES = (64, 256)
 WINDOW = 16
 LANES = 256
 # Words whose counts each task holds; the rest is looked up by a join.
@@ -38,7 +40,8 @@ class Network:
     """Weights: gate inputs by word, recurrent gates, class and word outputs with biases.
 
     Word 0 is the unknown word and class 0 is its own; word ``w > 0`` is entry
-    ``(w - 1) % CLASS_WORDS`` of class ``1 + (w - 1) // CLASS_WORDS``.
+    ``(w - 1) % side`` of class ``1 + (w - 1) // side``, where ``side`` is the
+    number of classes and of the words in each.
     """
 
     inputs: np.ndarray
@@ -48,6 +51,10 @@ class Network:
     words: np.ndarray
     word_bias: np.ndarray
 
+    @property
+    def side(self) -> int:
+        return len(self.class_bias)
+
     def parts(self) -> list[np.ndarray]:
         return [getattr(self, f.name) for f in fields(self)]
 
@@ -78,18 +85,23 @@ def _looked_up(tokens: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.n
     return np.where(keys[at] == tokens, values[at], 0)
 
 
-def initial_network(word_counts: np.ndarray, unknown: float) -> Network:
+def classes_for(distinct: int) -> int:
+    """How many classes, and words in each, the network has for so many distinct training words."""
+    return int(np.clip(distinct**SIDE_GROWTH, *SIDES))
+
+
+def initial_network(word_counts: np.ndarray, unknown: float, side: int) -> Network:
     """Small random weights, with biases that reproduce the word counts."""
     random = np.random.default_rng(1)
     small = lambda *shape: (random.normal(size=shape) * 0.1).astype(np.float32)
-    counts = np.full((CLASSES - 1) * CLASS_WORDS, 1e-3)
+    counts = np.full((side - 1) * side, 1e-3)
     counts[: len(word_counts)] = word_counts
-    counts = counts.reshape(CLASSES - 1, CLASS_WORDS)
+    counts = counts.reshape(side - 1, side)
     by_class = np.log(np.concatenate([[max(unknown, 0.5)], counts.sum(axis=1)])).astype(np.float32)
     word_bias = np.log(counts).astype(np.float32)
     return Network(
-        small(1 + counts.size, 3 * STATE), small(STATE, 3 * STATE), small(STATE, CLASSES) * 0, by_class - by_class.max(),
-        np.zeros((CLASSES - 1, STATE, CLASS_WORDS), np.float32), word_bias - word_bias.max(axis=1, keepdims=True),
+        small(1 + counts.size, 3 * STATE), small(STATE, 3 * STATE), small(STATE, side) * 0, by_class - by_class.max(),
+        np.zeros((side - 1, STATE, side), np.float32), word_bias - word_bias.max(axis=1, keepdims=True),
     )
 
 
@@ -101,36 +113,38 @@ def step(net: Network, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray
     return fresh + gate[:, :STATE] * (state - fresh), gate, fresh, back[:, 2 * STATE :]
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
+def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of each row's chosen entry; all probabilities are the second result over the third."""
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    picked = logits[np.arange(len(logits)), chosen]
+    np.exp(logits, out=logits)
+    sums = logits.sum(axis=1, keepdims=True)
+    return picked - np.log(sums[:, 0]), logits, sums
 
 
 def predict(net: Network, states: np.ndarray, words: np.ndarray, slopes: Network | None = None):
     """Natural log probability of each word after its state; with ``slopes``, also the states' gradient."""
-    group = np.where(words > 0, 1 + (words - 1) // CLASS_WORDS, 0)
-    rows = np.arange(len(words))
-    logs = _log_softmax(states @ net.classes + net.class_bias)
-    out = logs[rows, group]
+    group = np.where(words > 0, 1 + (words - 1) // net.side, 0)
+    out, parts, sums = _softmax(states @ net.classes + net.class_bias, group)
     if slopes is not None:
-        error = -np.exp(logs)
-        error[rows, group] += 1
+        error = parts / -sums
+        error[np.arange(len(words)), group] += 1
         slopes.classes += states.T @ error
         slopes.class_bias += error.sum(axis=0)
         pull = error @ net.classes.T
     order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for k in range(1, CLASSES):
+    cuts = np.searchsorted(group[order], np.arange(net.side + 1))
+    for k in range(1, net.side):
         own = order[cuts[k] : cuts[k + 1]]
         if not len(own):
             continue
-        logs = _log_softmax(states[own] @ net.words[k - 1] + net.word_bias[k - 1])
-        entry, count = (words[own] - 1) % CLASS_WORDS, np.arange(len(own))
-        out[own] += logs[count, entry]
+        entry, near = (words[own] - 1) % net.side, states[own]
+        logs, parts, sums = _softmax(near @ net.words[k - 1] + net.word_bias[k - 1], entry)
+        out[own] += logs
         if slopes is not None:
-            error = -np.exp(logs)
-            error[count, entry] += 1
-            slopes.words[k - 1] += states[own].T @ error
+            error = parts / -sums
+            error[np.arange(len(own)), entry] += 1
+            slopes.words[k - 1] += near.T @ error
             slopes.word_bias[k - 1] += error.sum(axis=0)
             pull[own] += error @ net.words[k - 1].T
     return out if slopes is None else (out, pull)
@@ -149,13 +163,13 @@ def train(net: Network, tokens: np.ndarray, totals: Network, rate: float = 0.05,
     length = (len(stream) - 1) // lanes
     before, after = stream[:-1].reshape(lanes, length), stream[1:].reshape(lanes, length)
     state, total = np.zeros((lanes, STATE), np.float32), 0.0
+    slopes = net.filled(np.zeros(sum(x.size for x in net.parts())))
     for at in range(0, length, WINDOW):
         span, kept = range(at, min(at + WINDOW, length)), []
         for t in span:
             old = state * (before[:, t] != 1)[:, None]
             state, *rest = step(net, before[:, t], old)
             kept.append((old, state, *rest))
-        slopes = net.filled(np.zeros(sum(x.size for x in net.parts())))
         logs, pull = predict(net, np.concatenate([k[1] for k in kept]), after[:, span].T.ravel(), slopes)
         total += float(logs.sum())
         carried = np.zeros_like(state)
@@ -169,10 +183,17 @@ def train(net: Network, tokens: np.ndarray, totals: Network, rate: float = 0.05,
             through = np.concatenate([outer, inner * reset], axis=1)
             slopes.gates += old.T @ through
             carried = (slope * keep + through @ net.gates.T) * (before[:, span[k]] != 1)[:, None]
-        for weight, slope, sums in zip(net.parts(), slopes.parts(), totals.parts(), strict=True):
+        # Only the words that were read have a slope among the inputs.
+        read = np.unique(before[:, span])
+        slope = slopes.inputs[read] / lanes
+        totals.inputs[read] += slope**2
+        net.inputs[read] += rate * slope / np.sqrt(totals.inputs[read])
+        slopes.inputs[read] = 0
+        for weight, slope, sums in zip(net.parts()[1:], slopes.parts()[1:], totals.parts()[1:], strict=True):
             slope /= lanes
             sums += slope**2
             weight += rate * slope / np.sqrt(sums)
+            slope[:] = 0
     if lanes * length < len(tokens):
         total += train(net, tokens[lanes * length :], totals, rate, int(stream[-1]))
     return total
@@ -254,7 +275,7 @@ def _score(batches: Iterator[pa.RecordBatch], net: Network, vocabulary: Vocabula
             at = np.minimum(np.searchsorted(vocabulary.common, tokens), len(vocabulary.common) - 1)
             found = vocabulary.common[at] == tokens
             add = lambda x, cuts=bounds: np.add.reduceat(x, cuts[:-1])
-            numbers.append(own.astype(np.int16))
+            numbers.append(own.astype(np.int32))
             sizes.append(np.diff(bounds))
             known.append(add(found.astype(np.int64)))
             common.append(add(np.where(found, logs[at], 0)))
@@ -285,9 +306,9 @@ def _score(batches: Iterator[pa.RecordBatch], net: Network, vocabulary: Vocabula
 def _learned(texts: DataFrame, net: Network, vocabulary: Vocabulary, passes: int) -> Network:
     for _ in range(passes):
         sums = texts.mapInArrow(partial(_learn, net=net, vocabulary=vocabulary), "k long, total double, seen long")
-        weights = sums.groupBy("k").agg((F.sum("total") / F.sum("seen")).alias("w")).orderBy("k").collect()
-        if weights:
-            net = net.filled(np.array([r["w"] for r in weights]))
+        weights = sums.groupBy("k").agg((F.sum("total") / F.sum("seen")).alias("w")).orderBy("k").toArrow()
+        if weights.num_rows:
+            net = net.filled(weights.column("w").to_numpy())
     return net
 
 
@@ -313,12 +334,13 @@ def score_texts(docs: DataFrame, held_out, key: str = "doc_id", passes: int = 1)
     words, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     if not len(words):
         words, n = np.array([END]), np.array([0])
-    ranked = np.concatenate([[END], words[words != END][: (CLASSES - 1) * CLASS_WORDS - 1]])
+    side = classes_for(distinct)
+    ranked = np.concatenate([[END], words[words != END][: (side - 1) * side - 1]])
     order, by_word = np.argsort(ranked), np.argsort(words)
     vocabulary = Vocabulary(ranked[order], order + 1, words[by_word], n[by_word])
     inside = _looked_up(ranked, vocabulary.common, vocabulary.counts)
     outside = tokens - int(inside.sum()) + 0.5 * (distinct - len(ranked) + 1)
-    net = initial_network(np.maximum(inside, 0.5), outside)
+    net = initial_network(np.maximum(inside, 0.5), outside, side)
     net = _learned(learning.select("text"), net, vocabulary, passes)
 
     columns = "held_out boolean, n_tokens long, known long, unknown long, common double, common_out double, model double, rare array<long>"

@@ -288,7 +288,7 @@ def _expected_ids(rows, path):
 
 @pytest.mark.parametrize("size", [0, 1, 15, 300, 4351, 5000])
 def test_training_reads_every_token(size):
-    net = language_model.initial_network(np.array([5.0, 3.0, 1.0]), 2.0)
+    net = language_model.initial_network(np.array([5.0, 3.0, 1.0]), 2.0, side=4)
     tokens = np.random.default_rng(3).integers(0, 4, size)
     totals = net.filled(np.ones(len(net.flat())))
     # The new network's predictions don't depend on its state, and at rate 0 it stays as it is.
@@ -296,6 +296,17 @@ def test_training_reads_every_token(size):
     assert language_model.train(net, tokens, totals, rate=0) == pytest.approx(expected, rel=1e-4)
 
 
+def test_vocabulary_grows_and_stays_a_distribution():
+    sides = [language_model.classes_for(n) for n in (0, 10**5, 10**7, 10**12)]
+    assert sides[0] == sides[1] < sides[2] < sides[3] == 256
+    random = np.random.default_rng(4)
+    net = language_model.initial_network(random.integers(1, 99, 50), 7.0, side=9)
+    net = net.filled(net.flat() + random.normal(size=len(net.flat())) / 5)
+    words = np.arange(1 + 8 * 9)
+    state = np.tile(random.normal(size=language_model.STATE).astype(np.float32), (len(words), 1))
+    assert np.exp(language_model.predict(net, state, words)).sum() == pytest.approx(1, rel=1e-4)
+
+
 def test_packing_keeps_every_token(docs, rows, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(docs, path, capacity=512).collect()
