@@ -128,6 +128,12 @@ def test_tip_model_beats_chance_and_reloads(spark, tip_run):
     assert [r[0] for r in again.collect()] == [r[0] for r in first.collect()]
 
 
+def test_forests_keep_no_copy_of_every_rows_nodes(spark, small_dir, tip_run):
+    fare_model = jobs.fit_fare_run(spark, small_dir)[0]
+    assert not tip_run.model.forest.getCacheNodeIds()
+    assert not fare_model.forest.getCacheNodeIds()
+
+
 def test_importances_cover_features(tip_run):
     imp = dict(ml.feature_importances(tip_run.model))
     assert set(imp) == set(tip_run.model.feature_names)
