@@ -84,6 +84,12 @@ def test_training_partitions_follow_the_rows(spark):
     assert sizes == {4}
 
 
+def test_training_partitions_of_large_tables_stay_small(spark):
+    from ridelake.operators.partitions import size_for_training
+
+    assert size_for_training(spark.range(10), 20_000_000).rdd.getNumPartitions() == 80
+
+
 def test_scaling_and_weights(spark, medium_dir):
     scaling = {r["feature"]: (r["mean"], r["scale"]) for r in jobs.tip_feature_scaling(spark, medium_dir).collect()}
     assert scaling["is_weekend"][1] > 0
