@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.text import text_slices
-from ridelake.llm.tokens import ENCODED_BYTES, encoder
+from ridelake.llm.tokens import ENCODED_BYTES, encoder, returning_memory
 
 END_ID = 2
 # Windows that are balanced together: more leave less padding and take longer.
@@ -60,6 +60,7 @@ def packed(sizes: list[int], capacity: int) -> list[list[int]]:
         windows += 1
 
 
+@returning_memory
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int) -> Iterator[pa.RecordBatch]:
     encode, task = encoder(tokenizer).encode, TaskContext.get().partitionId()
     number, waiting, total = task << 36, [], 0

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.text import text_slices
-from ridelake.llm.tokens import ENCODED_BYTES, encoder
+from ridelake.llm.tokens import ENCODED_BYTES, encoder, returning_memory
 from ridelake.session import new_work_dir
 
 END_ID = 2
@@ -128,6 +128,7 @@ def read_segments(source: BinaryIO, lengths: np.ndarray) -> Iterator[tuple[list,
         yield [int(k) if n else None for k, n in zip(keys, known, strict=True)], sizes, ids
 
 
+@returning_memory
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     encode, end = encoder(tokenizer).encode, np.array([END_ID], "<u4").tobytes()
     for batch in batches:

@@ -9,7 +9,8 @@ space, where pieces would not be independent, is encoded whole.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -130,3 +131,18 @@ class PieceEncoder:
 def encoder(path: str) -> PieceEncoder:
     """The encoder of this process for a tokenizer file."""
     return PieceEncoder(path)
+
+
+def returning_memory(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """``task``, after which Arrow gives the memory that it no longer uses back to the system.
+
+    Cutting texts into pieces takes some hundred MB.  The process waits for later
+    tasks and would keep them while other work on the machine needs memory.
+    """
+
+    @wraps(task)
+    def run(*args, **options) -> Iterator[pa.RecordBatch]:
+        yield from task(*args, **options)
+        pa.default_memory_pool().release_unused()
+
+    return run

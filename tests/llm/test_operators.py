@@ -307,6 +307,24 @@ def test_vocabulary_grows_and_stays_a_distribution():
     assert np.exp(language_model.predict(net, state, words)).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_encoding_returns_its_memory():
+    # Made-up text of 8 MB.
+    text = " ".join(f"w{i % 5000}" for i in range(1_400_000))
+    batch = pa.record_batch({"key": [1], "text": [text]})
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+    def resident_mb() -> float:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    encode = lambda: sum(x.num_rows for x in token_files._encode(iter([batch]), path))
+    encode()
+    pa.default_memory_pool().release_unused()
+    before = resident_mb()
+    encode()
+    assert resident_mb() < before + 20
+
+
 def test_packing_keeps_every_token(docs, rows, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(docs, path, capacity=512).collect()
