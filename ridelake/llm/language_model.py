@@ -31,13 +31,15 @@ SIDE_GROWTH = 0.3
 SIDES = (64, 256)
 WINDOW = 16
 LANES = 256
+# Exponentials of numbers between this and its negative can be summed as 32-bit floats.
+SAFE_LOGIT = 60
 # Words whose counts each task holds; the rest is looked up by a join.
 COMMON_WORDS = 1 << 18
 
 
 @dataclass
 class Network:
-    """Weights: gate inputs by word, recurrent gates, class and word outputs with biases.
+    """Weights: gate inputs by word, recurrent gates, class and word outputs, whose last row is a bias.
 
     Word 0 is the unknown word and class 0 is its own; word ``w > 0`` is entry
     ``(w - 1) % side`` of class ``1 + (w - 1) // side``, where ``side`` is the
@@ -47,13 +49,11 @@ class Network:
     inputs: np.ndarray
     gates: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     words: np.ndarray
-    word_bias: np.ndarray
 
     @property
     def side(self) -> int:
-        return len(self.class_bias)
+        return self.classes.shape[1]
 
     def parts(self) -> list[np.ndarray]:
         return [getattr(self, f.name) for f in fields(self)]
@@ -99,10 +99,9 @@ def initial_network(word_counts: np.ndarray, unknown: float, side: int) -> Netwo
     counts = counts.reshape(side - 1, side)
     by_class = np.log(np.concatenate([[max(unknown, 0.5)], counts.sum(axis=1)])).astype(np.float32)
     word_bias = np.log(counts).astype(np.float32)
-    return Network(
-        small(1 + counts.size, 3 * STATE), small(STATE, 3 * STATE), small(STATE, side) * 0, by_class - by_class.max(),
-        np.zeros((side - 1, STATE, side), np.float32), word_bias - word_bias.max(axis=1, keepdims=True),
-    )
+    classes, words = np.zeros((STATE + 1, side), np.float32), np.zeros((side - 1, STATE + 1, side), np.float32)
+    classes[-1], words[:, -1] = by_class - by_class.max(), word_bias - word_bias.max(axis=1, keepdims=True)
+    return Network(small(1 + counts.size, 3 * STATE), small(STATE, 3 * STATE), classes, words)
 
 
 def step(net: Network, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -115,39 +114,51 @@ def step(net: Network, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log probability of each row's chosen entry; all probabilities are the second result over the third."""
-    logits -= logits.max(axis=1, keepdims=True)
-    picked = logits[np.arange(len(logits)), chosen]
+    rows = np.arange(len(logits))
+    picked = logits[rows, chosen]
+    if not (logits.max() < SAFE_LOGIT and picked.min() > -SAFE_LOGIT):
+        logits -= logits.max(axis=1, keepdims=True)
+        picked = logits[rows, chosen]
     np.exp(logits, out=logits)
-    sums = logits.sum(axis=1, keepdims=True)
-    return picked - np.log(sums[:, 0]), logits, sums
+    sums = logits @ np.ones(logits.shape[1], np.float32)
+    return picked - np.log(sums), logits, sums
+
+
+def _pull(states: np.ndarray, parts: np.ndarray, sums: np.ndarray, chosen: np.ndarray, weights: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """The states' gradient of what ``_softmax`` gave; that of the weights is added to ``slopes``."""
+    parts[np.arange(len(parts)), chosen] -= sums
+    scale = -1 / sums[:, None]
+    slopes += (states * scale).T @ parts
+    return parts @ weights[:STATE].T * scale
 
 
 def predict(net: Network, states: np.ndarray, words: np.ndarray, slopes: Network | None = None):
     """Natural log probability of each word after its state; with ``slopes``, also the states' gradient."""
-    group = np.where(words > 0, 1 + (words - 1) // net.side, 0)
-    out, parts, sums = _softmax(states @ net.classes + net.class_bias, group)
-    if slopes is not None:
-        error = parts / -sums
-        error[np.arange(len(words)), group] += 1
-        slopes.classes += states.T @ error
-        slopes.class_bias += error.sum(axis=0)
-        pull = error @ net.classes.T
+    group = np.where(words > 0, 1 + (words - 1) // net.side, 0).astype(np.uint16)
+    # In order of class, each class's rows are a slice.
     order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(net.side + 1))
+    group, entry = group[order], (words[order] - 1) % net.side
+    near = np.ones((len(words), STATE + 1), np.float32)
+    near[:, :STATE] = states[order]
+    logs, parts, sums = _softmax(near @ net.classes, group)
+    if slopes is not None:
+        pull = _pull(near, parts, sums, group, net.classes, slopes.classes)
+    cuts = np.searchsorted(group, np.arange(net.side + 1)).tolist()
     for k in range(1, net.side):
-        own = order[cuts[k] : cuts[k + 1]]
-        if not len(own):
+        own = slice(cuts[k], cuts[k + 1])
+        if own.start == own.stop:
             continue
-        entry, near = (words[own] - 1) % net.side, states[own]
-        logs, parts, sums = _softmax(near @ net.words[k - 1] + net.word_bias[k - 1], entry)
-        out[own] += logs
+        more, parts, sums = _softmax(near[own] @ net.words[k - 1], entry[own])
+        logs[own] += more
         if slopes is not None:
-            error = parts / -sums
-            error[np.arange(len(own)), entry] += 1
-            slopes.words[k - 1] += near.T @ error
-            slopes.word_bias[k - 1] += error.sum(axis=0)
-            pull[own] += error @ net.words[k - 1].T
-    return out if slopes is None else (out, pull)
+            pull[own] += _pull(near[own], parts, sums, entry[own], net.words[k - 1], slopes.words[k - 1])
+    out = np.empty_like(logs)
+    out[order] = logs
+    if slopes is None:
+        return out
+    back = np.empty_like(pull)
+    back[order] = pull
+    return out, back
 
 
 def train(net: Network, tokens: np.ndarray, totals: Network, rate: float = 0.05, last: int = 1) -> float:
@@ -172,23 +183,23 @@ def train(net: Network, tokens: np.ndarray, totals: Network, rate: float = 0.05,
             kept.append((old, state, *rest))
         logs, pull = predict(net, np.concatenate([k[1] for k in kept]), after[:, span].T.ravel(), slopes)
         total += float(logs.sum())
-        carried = np.zeros_like(state)
+        carried, fed = np.zeros_like(state), np.empty((len(span), lanes, 3 * STATE), np.float32)
         for k in range(len(span) - 1, -1, -1):
             old, _, gate, fresh, back = kept[k]
             keep, reset = gate[:, :STATE], gate[:, STATE:]
             slope = pull[k * lanes : (k + 1) * lanes] + carried
             inner = slope * (1 - keep) * (1 - fresh**2)
             outer = np.concatenate([slope * (old - fresh) * keep * (1 - keep), inner * back * reset * (1 - reset)], axis=1)
-            np.add.at(slopes.inputs, before[:, span[k]], np.concatenate([outer, inner], axis=1))
+            fed[k, :, : 2 * STATE], fed[k, :, 2 * STATE :] = outer, inner
             through = np.concatenate([outer, inner * reset], axis=1)
             slopes.gates += old.T @ through
             carried = (slope * keep + through @ net.gates.T) * (before[:, span[k]] != 1)[:, None]
         # Only the words that were read have a slope among the inputs.
-        read = np.unique(before[:, span])
-        slope = slopes.inputs[read] / lanes
+        read, at_word = np.unique(before[:, span].T.ravel(), return_inverse=True)
+        cells = at_word[:, None] * (3 * STATE) + np.arange(3 * STATE)
+        slope = (np.bincount(cells.ravel(), fed.ravel()) / lanes).astype(np.float32).reshape(len(read), -1)
         totals.inputs[read] += slope**2
         net.inputs[read] += rate * slope / np.sqrt(totals.inputs[read])
-        slopes.inputs[read] = 0
         for weight, slope, sums in zip(net.parts()[1:], slopes.parts()[1:], totals.parts()[1:], strict=True):
             slope /= lanes
             sums += slope**2

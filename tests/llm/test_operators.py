@@ -307,6 +307,35 @@ def test_vocabulary_grows_and_stays_a_distribution():
     assert np.exp(language_model.predict(net, state, words)).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_far_logits_keep_their_probabilities():
+    # Made-up biases beyond the range of a 32-bit exponential.
+    net = language_model.initial_network(np.ones(6), 1.0, side=4)
+    for far in (-200, 200):
+        moved = net.filled(net.flat())
+        moved.classes[-1] += far
+        moved.words[:, -1] += far
+        state, words = np.zeros((13, language_model.STATE), np.float32), np.arange(13)
+        expected = language_model.predict(net, state, words)
+        assert language_model.predict(moved, state, words) == pytest.approx(expected, abs=1e-3)
+
+
+def test_slopes_follow_the_predictions():
+    # Made-up weights; each slope is compared with the change of the summed log probability.
+    random = np.random.default_rng(5)
+    net = language_model.initial_network(random.integers(1, 9, 6), 2.0, side=4)
+    net = net.filled(net.flat() + random.normal(size=len(net.flat())) / 5)
+    words, states = random.integers(0, 13, 40), random.normal(size=(40, language_model.STATE)).astype(np.float32)
+    slopes = net.filled(np.zeros(len(net.flat())))
+    _, pull = language_model.predict(net, states, words, slopes)
+    total = lambda: float(language_model.predict(net, states, words).sum())
+    for values, slope, at in ((net.classes, slopes.classes, (2, 1)), (net.words, slopes.words, (1, -1, 2)), (states, pull, (7, 3))):
+        values[at] += 0.05
+        above = total()
+        values[at] -= 0.1
+        assert (above - total()) / 0.1 == pytest.approx(slope[at], abs=0.02)
+        values[at] += 0.05
+
+
 def test_encoding_returns_its_memory():
     # Made-up text of 8 MB.
     text = " ".join(f"w{i % 5000}" for i in range(1_400_000))
