@@ -140,6 +140,27 @@ def test_forests_keep_no_copy_of_every_rows_nodes(spark, small_dir, tip_run):
     assert not fare_model.forest.getCacheNodeIds()
 
 
+def test_fare_model_learns_from_like_trips_in_a_row(spark, monkeypatch):
+    # Made-up trips in random order.
+    miles, minutes = (F.rand(1) * 30).alias("trip_distance"), (F.rand(2) * 60).alias("trip_duration_minutes")
+    rest = [F.lit(1).alias(c) for c in feat.FARE_FEATURES if c not in ("trip_distance", "trip_duration_minutes")]
+    trips = spark.range(12_000).select(miles, minutes, *rest).withColumn("fare_amount", 3 + 2 * F.col("trip_distance"))
+    seen = []
+    forest = ml.RandomForestRegressor
+
+    class Watched(forest):
+        def fit(self, rows):
+            seen.extend(rows.select("trip_distance").rdd.glom().map(lambda part: [r[0] for r in part]).collect())
+            return super().fit(rows)
+
+    monkeypatch.setattr(ml, "RandomForestRegressor", Watched)
+    ml.fit_fare_regressor(trips, trees=1, depth=2)
+    assert sum(map(len, seen)) == 12_000
+    for part in seen:
+        # In random order, neighbours are 10 miles apart on average.
+        assert sum(abs(a - b) for a, b in zip(part[:-1], part[1:], strict=True)) < 4 * len(part)
+
+
 def test_importances_cover_features(tip_run):
     imp = dict(ml.feature_importances(tip_run.model))
     assert set(imp) == set(tip_run.model.feature_names)
